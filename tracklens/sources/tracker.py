@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklens.functions.times import local_clock
 from tracklens.session import read_table
 from tracklens.sources import dumps
 
@@ -38,7 +39,13 @@ class Tracker:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return dumps.normalise_issues(self.raw("issues"))
+        """Latest issue snapshots; also local-clock created and resolved times for project reports."""
+        extra = {
+            "created_local": local_clock(F.col("fields.created")),
+            "resolved_local": local_clock(F.col("fields.resolutiondate")),
+            "has_resolution_date": F.col("fields.resolutiondate").isNotNull(),
+        }
+        return dumps.normalise_issues(self.raw("issues"), extra)
 
     @cached_property
     def changes(self) -> DataFrame:
