@@ -70,12 +70,18 @@ def design(df: DataFrame, base: list[str], vocab: dict[str, list[str]], fill: fl
 # --------------------------------------------------------------------------- regression
 
 
-def boosted_regressor(max_iter: int = 100, step: float = 0.25, depth: int = 3, seed: int = 42,
-                      label: str = "hours") -> GBTRegressor:
-    """Boosted regression trees with squared loss and a 0.3 column share per node."""
+def boosted_regressor(max_iter: int = 100, step: float = 0.25, depth: int = 2, seed: int = 42,
+                      label: str = "hours", min_rows: int = 20, subsample: float = 0.5) -> GBTRegressor:
+    """Boosted regression trees with squared loss and a 0.3 column share per node.
+
+    Shallow trees with at least ``min_rows`` rows per leaf, each fitted on a
+    ``subsample`` of the rows, keep a 0.25 learning rate over 100 rounds from
+    overfitting the noisy hours target.
+    """
     return GBTRegressor(
         labelCol=label, featuresCol="features", maxIter=max_iter, stepSize=step, maxDepth=depth,
-        featureSubsetStrategy="0.3", lossType="squared", seed=seed, minInstancesPerNode=2,
+        featureSubsetStrategy="0.3", lossType="squared", seed=seed, minInstancesPerNode=min_rows,
+        subsamplingRate=subsample,
     )
 
 
@@ -284,7 +290,7 @@ def best_round(errors: list[float], patience: int) -> tuple[int, int]:
 
 def per_round_rmse(model: GBTRegressionModel, df: DataFrame) -> list[float]:
     """Test RMSE after each boosting round (squared loss is reported as mean squared error)."""
-    return [math.sqrt(max(x, 0.0)) for x in model.evaluateEachIteration(df)]
+    return [math.sqrt(max(x, 0.0)) for x in model.evaluateEachIteration(df, "squared")]
 
 
 # --------------------------------------------------------------------------- classification reports
