@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tracklens.functions.distributions import normal_cdf, t_quantile
@@ -116,7 +117,7 @@ def approx_quantiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25,
     return out.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([t_quantile(float(a), float(b)) if b and b > 0 else float("nan") for a, b in zip(p, dof)])
 
