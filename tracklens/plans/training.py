@@ -337,3 +337,36 @@ def _single_class(spark: SparkSession, table: DataFrame) -> DataFrame:
     only = train_classes[0][0]
     return table.where(F.col("split") == "test").select("key", "developer_code",
                                                          F.lit(only).cast("int").alias("prediction"))
+
+
+def boosted_cross_validation(spark: SparkSession, tables_dir: str, folds: int = 10, max_rounds: int = 150,
+                             patience: int = 10) -> DataFrame:
+    """Cross-validated test RMSE of boosted trees per round, stopping ``patience`` rounds after the best.
+
+    Keys are assigned to folds by a hash of (seed, key).  The fold models are
+    independent Spark jobs, so a few are fitted concurrently from driver
+    threads; each reports its per-round error on its held-out fold in one pass.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    import numpy as np
+
+    data = prepare_tickets(spark, tables_dir)
+    table = data.table.withColumn("_fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("key")), F.lit(folds)))
+
+    def fold_errors(k: int) -> list[float] | None:
+        train, test = table.where(F.col("_fold") != k), table.where(F.col("_fold") == k)
+        if train.limit(1).count() == 0 or test.limit(1).count() == 0:
+            return None
+        model = models.boosted_regressor(max_iter=max_rounds, seed=SEED).fit(train)
+        return models.per_round_rmse(model, test)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        curves = [c for c in pool.map(fold_errors, range(folds)) if c is not None]
+    if not curves:
+        return spark.createDataFrame([], "round int, mean_test_rmse double, std_test_rmse double")
+    errors = np.array(curves)
+    mean, std = errors.mean(axis=0), errors.std(axis=0)
+    used, _ = models.best_round(list(mean), patience)
+    rows = [(i + 1, float(mean[i]), float(std[i])) for i in range(used)]
+    return spark.createDataFrame(rows, "round int, mean_test_rmse double, std_test_rmse double")
