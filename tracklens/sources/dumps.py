@@ -161,14 +161,16 @@ def write_json_dump(df: DataFrame, path: str, mode: str = "error") -> None:
 def latest_snapshot(df: DataFrame, key: str, accessed: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the columns of the row with the latest ``accessed`` value.
 
-    Rows equal in (key, accessed) are copies, so any of them may win.
+    Rows equal in (key, accessed) are copies, so taking each column with its
+    own ``max_by`` picks them from the same snapshot.  Separate aggregates let
+    Catalyst drop the ones a report does not use, so the scan reads only the
+    nested fields that are needed.
     """
-    payload = F.struct(*[F.col(c) for c in columns])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(payload, F.col(accessed)).alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in columns])
-    )
+    aggs = [
+        F.max(accessed).alias(c) if c == accessed else F.max_by(F.col(c), F.col(accessed)).alias(c)
+        for c in columns
+    ]
+    return df.groupBy(key).agg(*aggs)
 
 
 ISSUE_COLUMNS = [
