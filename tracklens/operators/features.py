@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.joins import bounded_broadcast
+from tracklens.session import materialize
 
 # Statuses counted as development work for the training rows.
 DEV_STATUSES = ("In Progress", "Review Fixes", "QA Fixes")
@@ -248,7 +249,7 @@ def encode_tickets(features: DataFrame, rules: DataFrame, min_entries: int = 50,
     Labels and components are cleaned with the value rules first; values seen
     in at least ``min_entries`` cleaned rows get an indicator.
     """
-    clean = clean_ticket_rows(features, rules)
+    clean = materialize(clean_ticket_rows(features, rules))
     return encode_clean_tickets(
         clean, one_hot_min_support(clean, "label", min_entries), one_hot_min_support(clean, "component", min_entries),
         collapse,
@@ -263,7 +264,7 @@ def frequent_classes(df: DataFrame, col: str, min_rows: int = 200) -> DataFrame:
 
 def collapse_developer_rows(features: DataFrame, rules: DataFrame, min_entries: int = 50) -> DataFrame:
     """Developer rows cleaned and collapsed to one row per (issue, developer)."""
-    clean = merge_and_omit(features, "label", value_rules_of(rules, "label"))
+    clean = materialize(merge_and_omit(features, "label", value_rules_of(rules, "label")))
     keys = ["key", "developer"]
     per_pair = clean.groupBy(*keys).agg(
         *[F.avg(F.col(c).cast("double")).alias(c) for c in ("comments", "changes", "n_labels", "cycling", "days")],
@@ -277,7 +278,8 @@ def collapse_developer_rows(features: DataFrame, rules: DataFrame, min_entries:
 
 def encode_developers(features: DataFrame, rules: DataFrame, min_entries: int = 50, min_rows: int = 200) -> DataFrame:
     """One encoded row per (issue, developer) of frequent developers, with dense alphabetical codes."""
-    pairs = frequent_classes(collapse_developer_rows(features, rules, min_entries), "developer", min_rows)
+    pairs = materialize(frequent_classes(collapse_developer_rows(features, rules, min_entries), "developer",
+                                         min_rows))
     coded = encode_with(pairs, "issue_type", enumerate_values(pairs, "issue_type"), "type_code")
     coded = encode_with(coded, "priority", enumerate_values(pairs, "priority"), "priority_code")
     coded = encode_with(coded, "developer", enumerate_values(pairs, "developer"), "developer_code")

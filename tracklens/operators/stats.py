@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from tracklens.functions.distributions import normal_cdf, t_quantile
 from tracklens.functions.ranking import global_rank
+from tracklens.session import materialize
 
 
 def histogram_width(df: DataFrame, col: str, width: float, origin: float = 0.0, closed: str = "left",
@@ -188,7 +189,7 @@ def exponential_qq(df: DataFrame, col: str, key: str) -> DataFrame:
     ``(i - 0.3175) / (n + 0.365)``; quantile ``-ln(1 - m)``.  Ranks come from
     range-partitioned windows, so no single task holds all values.
     """
-    vals = df.where(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("value"))
+    vals = materialize(df.where(F.col(col).isNotNull()).select(key, F.col(col).cast("double").alias("value")))
     ranked = global_rank(vals, "value", [key])
     n = vals.agg(F.count(F.lit(1)).alias("_n"))
     ranked = ranked.join(F.broadcast(n))

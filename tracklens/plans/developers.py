@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklens.functions.times import Interval, quarters
 from tracklens.operators import developers, taxonomy, timeline
 from tracklens.plans.loading import store
-from tracklens.session import job_dir
+from tracklens.session import job_dir, materialize
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -27,7 +27,7 @@ def dev_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _grid(t: Tracker, iv: Interval = QUARTER) -> DataFrame:
-    built = t.timelines(IV_TO)
+    built = materialize(t.timelines(IV_TO))
     statuses = developers.status_list(timeline.distinct_statuses(built))
     return developers.developer_status_grid(built, t.accounts, iv, statuses)
 
@@ -66,7 +66,7 @@ def compare_two_developers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarter_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status by quarter-of-2019 matrix of the average developer's average days."""
     t = Tracker(spark, tables_dir)
-    built = t.timelines(IV_TO)
+    built = materialize(t.timelines(IV_TO))
     statuses = developers.status_list(timeline.distinct_statuses(built))
     return developers.period_comparison(built, t.accounts, quarters(2019), statuses)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklens.functions.times import Interval
 from tracklens.operators import activity, taxonomy, tickets, timeline
 from tracklens.plans.loading import store
-from tracklens.session import job_dir
+from tracklens.session import job_dir, materialize
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -133,7 +133,7 @@ def quarter_ticket_status_metrics(spark: SparkSession, tables_dir: str) -> DataF
 def quarter_tickets_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket metrics split by status, one stored folder per status, empty statuses included."""
     t = Tracker(spark, tables_dir)
-    built = t.timelines(IV_TO)
+    built = materialize(t.timelines(IV_TO))
     metrics = tickets.ticket_status_metrics(built, t.issues, t.changes_unordered, QUARTER, t.taxonomy)
     split = tickets.tickets_by_status(metrics, timeline.distinct_statuses(built))
     return store(split, f"{job_dir(spark, 'tickets_by_status')}/tickets", ["status"])

@@ -33,6 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored jobs")
@@ -50,3 +52,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of a job (for outputs that are read back)."""
     return f"{shared_dir(spark)}/tracklens/{job}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate feeds several branches of a plan, which would
+    otherwise each recompute it from the raw dumps.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
