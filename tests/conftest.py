@@ -66,29 +66,28 @@ def duck(tables_dir: str):
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int | None = None):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return round(v, digits) if digits is not None else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     return v
 
 
 def rows_of(records, columns):
-    out = []
-    for r in records:
-        out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    """Rows as tuples of plain values, ordered by a rounded key so float noise does not reorder them."""
+    out = [tuple(_norm(r[c]) for c in columns) for r in records]
+    return sorted(out, key=lambda t: tuple((x is None, str(_norm(x, 6))) for x in t))
 
 
 def assert_same_rows(df, sql: str, tables_dir: str, columns: list[str] | None = None) -> int:
-    """Compare a Spark DataFrame with a DuckDB query as multisets of rows (floats to 6 places)."""
+    """Compare a Spark DataFrame with a DuckDB query as multisets of rows (floats to 1e-9)."""
     columns = columns or df.columns
     got = rows_of([r.asDict(recursive=True) for r in df.collect()], columns)
     con = duck(tables_dir)
@@ -105,5 +104,5 @@ def _close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b

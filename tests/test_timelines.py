@@ -118,3 +118,21 @@ def test_days_held(spark):
     iv = Interval(dt.datetime(2019, 10, 1), dt.datetime(2020, 1, 1))
     days = {(r.key, r.day.day) for r in timeline.assigned_per_day(df, iv).collect()}
     assert days == {("K2", 8), ("K3", 7), ("K3", 8), ("K3", 9)}
+
+
+def test_timeline_reports_match_sql(spark, sf001):
+    from tracklens.plans import developers, reports
+
+    cases = [
+        (reports.segment_groups, timeline_sql.MAP_STATUSES_SQL),
+        (reports.development_segments, timeline_sql.FILTER_STATUS_GROUP_SQL),
+        (developers.dev_metrics, timeline_sql.DEVELOPER_METRICS_SQL),
+        (developers.status_grid, timeline_sql.DEVELOPER_STATUS_GRID_SQL),
+        (developers.average_developer, timeline_sql.AVERAGE_DEVELOPER_SQL),
+        (timelines.quarter_assigned_per_day, timeline_sql.ASSIGNED_PER_DAY_SQL),
+        (timelines.quarter_days_assigned, timeline_sql.DAYS_ASSIGNED_SQL),
+        (timelines.quarter_daily_load, timeline_sql.DAILY_LOAD_SQL),
+        (reports.quarter_ticket_status_metrics, timeline_sql.TICKET_STATUS_METRICS_SQL),
+    ]
+    for job, sql in cases:
+        assert_same_rows(job(spark, sf001), sql, sf001), job.__name__

@@ -133,3 +133,98 @@ FROM quarter_closed GROUP BY key, assignee, status
 )
 
 DISTINCT_STATUSES_SQL = TIMELINE_CTES + "SELECT DISTINCT status FROM timelines WHERE status IS NOT NULL"
+
+# Latest issue attributes and the taxonomy, appended to the timeline expressions.
+_ATTRS = """, issue_attr_rows AS (
+    SELECT id, key, fields.issuetype.name AS issue_type, fields.priority.name AS priority,
+           fields.status.name AS status,
+           try_strptime(fields.resolutiondate, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS resolved_at,
+           row_number() OVER (PARTITION BY id ORDER BY api_date_accessed DESC) AS rn
+    FROM issues
+), issue_attrs AS (
+    SELECT key, issue_type, priority, status, resolved_at FROM issue_attr_rows WHERE rn = 1
+), developers AS (
+    SELECT DISTINCT user_key AS developer FROM accounts
+    WHERE active AND lower(user_key) NOT LIKE '%addon%' AND lower(user_key) NOT LIKE 'id%'
+), statuses AS (
+    SELECT DISTINCT status FROM timelines WHERE status IS NOT NULL
+), dev_closed AS (
+    SELECT q.* FROM quarter_closed q JOIN developers d ON q.assignee = d.developer
+), grid AS (
+    SELECT d.developer, s.status, a.unique_issues, a.issues, a.issues - a.unique_issues AS reassignments,
+           a.avg_days, a.max_days, a.min_days
+    FROM developers d CROSS JOIN statuses s
+    LEFT JOIN (SELECT assignee, status, count(DISTINCT key) AS unique_issues, count(*) AS issues,
+                      avg(seconds / 86400.0) AS avg_days, max(seconds / 86400.0) AS max_days,
+                      min(seconds / 86400.0) AS min_days
+               FROM dev_closed GROUP BY assignee, status) a ON a.assignee = d.developer AND a.status = s.status
+), held AS (
+    SELECT assignee, key,
+           greatest(CASE WHEN date_from = date_trunc('day', date_from) OR date_diff('day', date_from::DATE, date_to::DATE) > 1
+                         THEN date_from::DATE ELSE date_from::DATE + 1 END, DATE '2019-10-01') AS first_day,
+           least(date_to::DATE, DATE '2020-01-01') AS last_day
+    FROM timelines WHERE assignee IS NOT NULL AND date_to IS NOT NULL
+), per_day AS (
+    SELECT DISTINCT assignee, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day, key
+    FROM held WHERE first_day <= last_day
+)
+"""
+
+_WITH = TIMELINE_CTES.rstrip() + _ATTRS
+
+MAP_STATUSES_SQL = _WITH + """
+SELECT t.key, t.segment_no, t.status, x.status_group FROM timelines t LEFT JOIN status_taxonomy x ON t.status = x.status
+"""
+
+FILTER_STATUS_GROUP_SQL = _WITH + """
+SELECT t.* FROM timelines t WHERE t.status IN (SELECT status FROM status_taxonomy WHERE status_group = 'dev')
+"""
+
+DEVELOPER_METRICS_SQL = _WITH + """
+SELECT assignee, count(DISTINCT t.key) AS unique_issues, count(*) AS issues,
+       count(*) / count(DISTINCT t.key) - 1 AS degree_of_cycling,
+       avg(seconds / 86400.0) AS avg_days, max(seconds / 86400.0) AS max_days, min(seconds / 86400.0) AS min_days,
+       avg(seconds / 3600.0) AS avg_hours, max(seconds / 3600.0) AS max_hours, min(seconds / 3600.0) AS min_hours
+FROM timelines t JOIN issue_attrs i ON t.key = i.key
+WHERE assignee IS NOT NULL AND date_from >= TIMESTAMP '2019-10-01'
+  AND (date_to IS NULL OR date_to < TIMESTAMP '2020-01-01')
+  AND t.status IN (SELECT status FROM status_taxonomy WHERE status_group = 'dev')
+GROUP BY assignee
+HAVING avg(seconds / 3600.0) > 2 AND avg(seconds / 86400.0) <= 30
+"""
+
+DEVELOPER_STATUS_GRID_SQL = _WITH + "SELECT * FROM grid"
+
+AVERAGE_DEVELOPER_SQL = _WITH + """
+SELECT status, coalesce(avg(unique_issues), 0) AS unique_issues, coalesce(avg(issues), 0) AS issues,
+       coalesce(avg(reassignments), 0) AS reassignments, coalesce(avg(avg_days), 0) AS avg_days,
+       coalesce(avg(max_days), 0) AS max_days, coalesce(avg(min_days), 0) AS min_days,
+       count(unique_issues) AS active, count(*) - count(unique_issues) AS idle, count(*) AS developers
+FROM grid GROUP BY status
+"""
+
+ASSIGNED_PER_DAY_SQL = _WITH + "SELECT assignee, day, key FROM per_day"
+
+DAYS_ASSIGNED_SQL = _WITH + """
+SELECT p.assignee, p.key, count(*) AS days, i.priority, i.issue_type, i.status
+FROM per_day p JOIN issue_attrs i ON p.key = i.key GROUP BY ALL
+"""
+
+DAILY_LOAD_SQL = _WITH + "SELECT assignee, day, count(DISTINCT key) AS issues FROM per_day GROUP BY ALL"
+
+TICKET_STATUS_METRICS_SQL = _WITH + """
+, active AS (
+    SELECT DISTINCT c.issue_key AS key FROM change_rows c
+    WHERE c.changed_at >= TIMESTAMP '2019-10-01' AND c.changed_at < TIMESTAMP '2020-01-01'
+)
+SELECT t.key, t.status, x.status_group, i.issue_type, i.priority, count(DISTINCT t.status) AS states,
+       count(*) AS transitions, count(*) / count(DISTINCT t.status) - 1 AS degree_of_cycling,
+       avg(seconds / 86400.0) AS avg_days, max(seconds / 86400.0) AS max_days, min(seconds / 86400.0) AS min_days,
+       avg(seconds / 3600.0) AS avg_hours, max(seconds / 3600.0) AS max_hours, min(seconds / 3600.0) AS min_hours
+FROM timelines t JOIN issue_attrs i ON t.key = i.key
+LEFT JOIN status_taxonomy x ON t.status = x.status
+WHERE t.key IN (SELECT key FROM active)
+  AND i.resolved_at >= TIMESTAMP '2019-10-01' AND i.resolved_at < TIMESTAMP '2020-01-01'
+GROUP BY t.key, t.status, x.status_group, i.issue_type, i.priority
+HAVING avg(seconds / 3600.0) > 2 AND avg(seconds / 86400.0) <= 10
+"""
