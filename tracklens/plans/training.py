@@ -283,7 +283,7 @@ def ticket_background(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- developer models
 
 
-def prepare_developers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+def prepare_developers(spark: SparkSession, tables_dir: str, fill: float = TREE_FILL) -> tuple[DataFrame, list[str]]:
     """Encoded developer rows with their stratified split and design matrix (stored once)."""
     t = Tracker(spark, tables_dir)
     rows = developer_training_rows(spark, tables_dir)
@@ -291,7 +291,7 @@ def prepare_developers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     vocab = {"labels_on": sorted({v for r in encoded.select(F.explode("labels_on")).distinct().collect()
                                   for v in r})}
     split = features.stratified_split(encoded, "developer_code", ["key"], seed=SEED)
-    table, names = models.design(split, models.DEVELOPER_BASE, vocab, TREE_FILL)
+    table, names = models.design(split, models.DEVELOPER_BASE, vocab, fill)
     return table.cache(), names
 
 
@@ -370,3 +370,27 @@ def boosted_cross_validation(spark: SparkSession, tables_dir: str, folds: int =
     used, _ = models.best_round(list(mean), patience)
     rows = [(i + 1, float(mean[i]), float(std[i])) for i in range(used)]
     return spark.createDataFrame(rows, "round int, mean_test_rmse double, std_test_rmse double")
+
+
+def knn_developer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority developer code of the ten nearest training rows (unscaled features, nulls as 0)."""
+    from pyspark.ml.functions import vector_to_array
+
+    from tracklens.operators.neighbours import knn_vote
+
+    table, _ = prepare_developers(spark, tables_dir, fill=0.0)
+    rows = table.select("key", F.col("developer_code").alias("label"), vector_to_array("features").alias("x"), "split")
+    votes = knn_vote(rows.where(F.col("split") == "train").drop("split"),
+                     rows.where(F.col("split") == "test").drop("split"), k=10)
+    return votes.select("key", F.col("label").alias("developer_code"), F.col("prediction").cast("int"))
+
+
+def knn_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against predicted developer code of the nearest-neighbour vote, with shares per actual class."""
+    pred = knn_developer(spark, tables_dir)
+    return models.confusion_matrix(pred, actual="developer_code", predicted="prediction")
+
+
+def knn_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per developer class of the nearest-neighbour vote."""
+    return models.classification_report(knn_confusion(spark, tables_dir))
