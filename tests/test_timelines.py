@@ -121,7 +121,7 @@ def test_days_held(spark):
 
 
 def test_timeline_reports_match_sql(spark, sf001):
-    from tracklens.plans import developers, reports
+    from tracklens.plans import developers, reports, statistics
 
     cases = [
         (reports.segment_groups, timeline_sql.MAP_STATUSES_SQL),
@@ -133,6 +133,19 @@ def test_timeline_reports_match_sql(spark, sf001):
         (timelines.quarter_days_assigned, timeline_sql.DAYS_ASSIGNED_SQL),
         (timelines.quarter_daily_load, timeline_sql.DAILY_LOAD_SQL),
         (reports.quarter_ticket_status_metrics, timeline_sql.TICKET_STATUS_METRICS_SQL),
+        (developers.grouped_grid, timeline_sql.MERGE_STATUS_GROUPS_SQL),
+        (developers.developer_quarter_report, timeline_sql.DEVELOPER_QUARTER_REPORT_SQL),
+        (developers.ranked_statuses, timeline_sql.STATUS_RANKING_SQL),
+        (developers.compare_two_developers, timeline_sql.COMPARE_DEVELOPERS_SQL),
+        (developers.quarter_comparison, timeline_sql.PERIOD_COMPARISON_SQL),
+        (statistics.segment_hours_histogram, timeline_sql.HISTOGRAM_WIDTH_SQL),
+        (statistics.segment_days_histogram, timeline_sql.HISTOGRAM_BINS_SQL),
+        (statistics.describe_segment_days, timeline_sql.DESCRIBE_DURATIONS_SQL),
     ]
+    failures = []
     for job, sql in cases:
-        assert_same_rows(job(spark, sf001), sql, sf001), job.__name__
+        try:
+            assert_same_rows(job(spark, sf001), sql, sf001)
+        except AssertionError as err:
+            failures.append(f"{job.__name__}: {err}")
+    assert not failures, "\n".join(failures)

@@ -228,3 +228,85 @@ WHERE t.key IN (SELECT key FROM active)
 GROUP BY t.key, t.status, x.status_group, i.issue_type, i.priority
 HAVING avg(seconds / 3600.0) > 2 AND avg(seconds / 86400.0) <= 10
 """
+
+MERGE_STATUS_GROUPS_SQL = _WITH + """
+SELECT x.status_group, g.developer, g.status, g.unique_issues, g.issues, g.reassignments, g.avg_days
+FROM grid g JOIN status_taxonomy x ON g.status = x.status
+"""
+
+DEVELOPER_QUARTER_REPORT_SQL = _WITH + """
+SELECT x.status_group, coalesce(avg(unique_issues), 0) AS unique_issues, coalesce(avg(issues), 0) AS issues,
+       coalesce(avg(reassignments), 0) AS reassignments, coalesce(avg(avg_days), 0) AS avg_days,
+       count(DISTINCT CASE WHEN unique_issues IS NOT NULL THEN developer END) AS active,
+       (SELECT count(*) FROM developers) AS developers
+FROM grid g JOIN status_taxonomy x ON g.status = x.status GROUP BY x.status_group
+"""
+
+STATUS_RANKING_SQL = _WITH + """
+SELECT status, avg_days, CAST(row_number() OVER (ORDER BY avg_days, status) AS INTEGER) AS rank FROM (
+    SELECT status, coalesce(avg(avg_days), 0) AS avg_days FROM grid GROUP BY status
+) WHERE avg_days > 0 AND avg_days < 20
+"""
+
+COMPARE_DEVELOPERS_SQL = _WITH + """
+, ranked AS (
+    SELECT developer, row_number() OVER (ORDER BY coalesce(sum(issues), 0) DESC, developer) AS r
+    FROM grid GROUP BY developer
+), per_status AS (
+    SELECT g.status,
+           coalesce(max(CASE WHEN r.r = 1 THEN g.avg_days END), 0) AS chosen_days,
+           coalesce(max(CASE WHEN r.r = 2 THEN g.avg_days END), 0) AS other_days,
+           coalesce(avg(g.avg_days), 0) AS average_days
+    FROM grid g JOIN ranked r ON g.developer = r.developer GROUP BY g.status
+)
+SELECT status, chosen_days, other_days, average_days FROM per_status WHERE chosen_days > 0
+"""
+
+PERIOD_COMPARISON_SQL = _WITH + """
+, periods AS (
+    SELECT * FROM (VALUES (DATE '2019-01-01', TIMESTAMP '2019-01-01', TIMESTAMP '2019-04-01'),
+                          (DATE '2019-04-01', TIMESTAMP '2019-04-01', TIMESTAMP '2019-07-01'),
+                          (DATE '2019-07-01', TIMESTAMP '2019-07-01', TIMESTAMP '2019-10-01'),
+                          (DATE '2019-10-01', TIMESTAMP '2019-10-01', TIMESTAMP '2020-01-01')) p(period_start, ps, pe)
+), per_dev AS (
+    SELECT p.period_start, t.assignee, t.status, avg(t.seconds / 86400.0) AS d
+    FROM timelines t JOIN developers dv ON t.assignee = dv.developer
+    JOIN periods p ON t.date_to IS NOT NULL AND t.date_from >= p.ps AND t.date_to < p.pe
+    GROUP BY ALL
+), per_status AS (
+    SELECT period_start, status, avg(d) AS avg_days FROM per_dev GROUP BY ALL
+)
+SELECT s.status, p.period_start, coalesce(x.avg_days, 0) AS avg_days
+FROM statuses s CROSS JOIN periods p
+LEFT JOIN per_status x ON x.status = s.status AND x.period_start = p.period_start
+"""
+
+_SEGMENT_DAYS = _WITH + """
+, vals AS (SELECT status, seconds / 3600.0 AS hours, seconds / 86400.0 AS days FROM quarter_closed)
+"""
+
+HISTOGRAM_WIDTH_SQL = _SEGMENT_DAYS + """
+SELECT v.status, CAST(floor(hours / 5) AS BIGINT) AS bin, floor(hours / 5) * 5.0 AS bin_start, count(*) AS rows,
+       any_value(f.n) AS facet_rows
+FROM vals v JOIN (SELECT status, count(*) AS n FROM vals GROUP BY status) f ON v.status = f.status
+GROUP BY v.status, floor(hours / 5)
+"""
+
+HISTOGRAM_BINS_SQL = _SEGMENT_DAYS + """
+, s AS (SELECT status, min(days) AS lo, max(days) AS hi, avg(days) AS mean, count(*) AS n,
+               (max(days) - min(days)) / 30 AS w FROM vals GROUP BY status)
+SELECT v.status, CAST(CASE WHEN s.w = 0 THEN 1 ELSE least(floor((days - s.lo) / s.w) + 1, 30) END AS INTEGER) AS bin,
+       s.lo + (CAST(CASE WHEN s.w = 0 THEN 1 ELSE least(floor((days - s.lo) / s.w) + 1, 30) END AS INTEGER) - 1) * s.w
+           AS lower,
+       CASE WHEN s.w = 0 THEN s.hi
+            ELSE s.lo + CAST(least(floor((days - s.lo) / s.w) + 1, 30) AS INTEGER) * s.w END AS upper,
+       count(*) AS rows, any_value(s.mean) AS mean, any_value(s.n) AS n
+FROM vals v JOIN s ON v.status = s.status GROUP BY ALL
+"""
+
+DESCRIBE_DURATIONS_SQL = _SEGMENT_DAYS + """
+SELECT status, count(days) AS count, avg(days) AS mean, stddev_samp(days) AS std, min(days) AS min,
+       quantile_cont(days, 0.25) AS q25, quantile_cont(days, 0.5) AS median, quantile_cont(days, 0.75) AS q75,
+       max(days) AS max
+FROM vals GROUP BY status
+"""
