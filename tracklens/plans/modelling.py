@@ -113,16 +113,28 @@ def feature_csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_csv(spark, path, rows.schema)
 
 
+# Marker for null in feature CSV files, so that empty text reads back as empty text.
+CSV_NULL = "\\N"
+
+
+def _csv_options(io):
+    return (io.option("header", True).option("escape", '"').option("nullValue", CSV_NULL)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; quotes double inside quoted fields, so commas, quotes and new lines survive."""
-    (df.write.mode("error").option("header", True).option("escape", '"').option("quoteAll", False)
-     .option("emptyValue", '""').csv(path))
+    """CSV with a header that reads back unchanged.
+
+    Quotes are doubled inside quoted fields (commas, quotes and new lines
+    survive), spaces at either end of a value are kept, empty text is written
+    as ``""`` and null as ``\\N``.
+    """
+    _csv_options(df.write.mode("error")).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by ``write_csv``: unquoted empty fields are null, quoted empty fields are empty text."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
-            .csv(path))
+    """Read CSV written by ``write_csv`` with the given column types."""
+    return _csv_options(spark.read.schema(schema)).option("multiLine", True).csv(path)
 
 
 def ticket_split(spark: SparkSession, tables_dir: str) -> DataFrame:
