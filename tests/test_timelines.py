@@ -149,3 +149,25 @@ def test_timeline_reports_match_sql(spark, sf001):
         except AssertionError as err:
             failures.append(f"{job.__name__}: {err}")
     assert not failures, "\n".join(failures)
+
+
+def test_quarantine_lists_exactly_the_dropped_issues(spark, sf001):
+    from tracklens.sources.tracker import Tracker
+
+    t = Tracker(spark, sf001)
+    events = timeline.events_before(t.workflow_changes, t.issues, timelines.IV_TO)
+    early = timelines.timeline_quarantine(spark, sf001)
+    rows = early.collect()
+    assert rows and all(r.event_at < r.created and r.seconds_early > 0 for r in rows)
+    quarantined = {r.key for r in rows}
+    kept = {r.key for r in t.timelines(timelines.IV_TO).select("key").distinct().collect()}
+    with_events = {r.issue_key for r in events.select("issue_key").distinct().collect()}
+    assert quarantined.isdisjoint(kept)
+    assert with_events - kept == quarantined
+    kept_all = {r.key for r in t.timelines(timelines.IV_TO, on_early_change="keep").select("key").distinct().collect()}
+    assert kept_all - kept == quarantined
+
+
+def test_quarantine_matches_sql(spark, sf001):
+    n = assert_same_rows(timelines.timeline_quarantine(spark, sf001), timeline_sql.TIMELINE_QUARANTINE_SQL, sf001)
+    assert n > 0

@@ -120,6 +120,28 @@ def issue_timelines(
     return fold_timelines(events, iv_to, on_early_change)
 
 
+def early_events(events: DataFrame) -> DataFrame:
+    """Merged events dated before their issue's creation: the reason an issue is quarantined.
+
+    ``events`` are the output of ``events_before`` (they carry ``created``).
+    One row per offending event, with how many seconds it precedes creation,
+    so the export can be corrected; ``fold_timelines`` drops every issue that
+    has at least one such row.  A plain filter: no window, no extra shuffle.
+    """
+    return events.where(F.col("event_at") < F.col("created")).select(
+        F.col("issue_key").alias("key"),
+        "created",
+        "event_no",
+        "event_at",
+        seconds_between(F.col("event_at"), F.col("created")).cast("bigint").alias("seconds_early"),
+        "author",
+        "from_status",
+        "to_status",
+        "from_assignee",
+        "to_assignee",
+    )
+
+
 def persist_timelines(timelines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store timelines as Parquet, replacing an earlier table, and return the stored table.
 

@@ -63,7 +63,7 @@ WITH issue_rows AS (
            lead(to_string) OVER (PARTITION BY issue_key ORDER BY rn) AS n_to_string
     FROM anchored
 ), events AS (
-    SELECT issue_key, created, changed_at AS event_at,
+    SELECT issue_key, created, changed_at AS event_at, author,
            row_number() OVER (PARTITION BY issue_key ORDER BY rn) AS event_no,
            field = 'status' OR (pair AND n_field = 'status') AS has_status,
            field = 'assignee' OR (pair AND n_field = 'assignee') AS has_assignee,
@@ -112,6 +112,14 @@ WITH issue_rows AS (
 
 TIMELINES_SQL = TIMELINE_CTES + "SELECT * FROM timelines"
 
+# Issues left out of the timelines: every merged event dated before its issue's creation.
+TIMELINE_QUARANTINE_SQL = TIMELINE_CTES + """
+SELECT issue_key AS key, created, event_no, event_at,
+       CAST(epoch(created) - epoch(event_at) AS BIGINT) AS seconds_early,
+       author, from_status, to_status, from_assignee, to_assignee
+FROM events WHERE event_at < created
+"""
+
 TIME_IN_STATUS_SQL = (
     TIMELINE_CTES
     + """

@@ -33,6 +33,12 @@ def stored_timelines(spark: SparkSession, tables_dir: str, iv_to: dt.datetime =
     return store(built, f"{job_dir(spark, 'timelines')}/timelines")
 
 
+def timeline_quarantine(spark: SparkSession, tables_dir: str, iv_to: dt.datetime = IV_TO) -> DataFrame:
+    """Issues left out of the timelines up to ``iv_to``, one row per change dated before creation."""
+    t = Tracker(spark, tables_dir)
+    return timeline.early_events(timeline.events_before(t.workflow_changes, t.issues, iv_to))
+
+
 def quarter_time_in_status(spark: SparkSession, tables_dir: str, iv: Interval = QUARTER) -> DataFrame:
     """Per status: issues, segments, reassignments and day statistics of the quarter's closed segments."""
     return timeline.time_in_status(Tracker(spark, tables_dir).timelines(IV_TO), iv)
