@@ -139,3 +139,11 @@ def test_tree_shap_matches_brute_force(x):
     assert np.allclose(phi, brute)
     assert math.isclose(explain.expected_value(t) + phi.sum(), explain.predict_tree(t, x))
     assert phi[2] == 0.0
+
+
+def test_training_table_is_stored_in_the_same_order_each_run(spark, sf001):
+    from tracklens.plans.training import prepare_tickets
+
+    first = [r.key for r in prepare_tickets(spark, sf001, job="order_check_a").encoded.select("key").collect()]
+    second = [r.key for r in prepare_tickets(spark, sf001, job="order_check_b").encoded.select("key").collect()]
+    assert first and first == second

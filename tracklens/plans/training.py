@@ -10,6 +10,7 @@ every job sees the same train and test sides.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tracklens.sources.tracker import Tracker
 IV_TO = dt.datetime(2020, 1, 1)
 SEED = 42
 TREE_FILL = -1.0
+# Independent model fits submitted at once from driver threads; each is still a distributed job.
+CONCURRENT_FITS = 4
 
 
 @dataclass
@@ -55,7 +58,9 @@ def prepare_tickets(spark: SparkSession, tables_dir: str, job: str = "duration_m
             "labels_on": features.vocabulary(label_vocab, "value"),
             "components_on": features.vocabulary(comp_vocab, "value"),
         }
-        encoded = store(features.encode_clean_tickets(clean, label_vocab, comp_vocab),
+        # Rows are sorted inside each partition (no shuffle) so the stored files, and with
+        # them every seeded row subsample of the fits, are the same on each run.
+        encoded = store(features.encode_clean_tickets(clean, label_vocab, comp_vocab).sortWithinPartitions("key"),
                         f"{job_dir(spark, job)}/encoded_tickets")
     finally:
         clean.unpersist()
@@ -134,24 +139,32 @@ def _variant_sets(data: TicketData) -> list[tuple[str, DataFrame]]:
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test metrics for each dataset variant and learning method."""
+    """Test metrics for each dataset variant and learning method.
+
+    The (variant, method) fits are independent jobs over the same cached
+    table, so a few run concurrently; rows come back in variant, method order.
+    """
     data = prepare_tickets(spark, tables_dir)
-    frames = []
-    for name, rows in _variant_sets(data):
-        train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-        if train.limit(1).count() == 0:
-            continue
-        preds = {
-            "boosted": models.predictions(_fit_boosted(data, train), test, ["key"]),
-            "naive_bayes": models.class_predictions(
-                models.indexed_classifier(models.naive_bayes(), train, "hours"), test, ["key"], "hours"),
-            "random_forest": models.class_predictions(
-                models.indexed_classifier(models.random_forest(seed=SEED), train, "hours"), test, ["key"], "hours"),
-            "kernel": _kernel_predictions(data, train, test),
-        }
-        for method, pred in preds.items():
-            m = models.regression_metrics(pred).first()
-            frames.append((name, method, m["n"], m["rmse"], m["mae"], m["r2"]))
+    methods = {
+        "boosted": lambda train, test: models.predictions(_fit_boosted(data, train), test, ["key"]),
+        "naive_bayes": lambda train, test: models.class_predictions(
+            models.indexed_classifier(models.naive_bayes(), train, "hours"), test, ["key"], "hours"),
+        "random_forest": lambda train, test: models.class_predictions(
+            models.indexed_classifier(models.random_forest(seed=SEED), train, "hours"), test, ["key"], "hours"),
+        "kernel": lambda train, test: _kernel_predictions(data, train, test),
+    }
+    sides = [(name, rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test"))
+             for name, rows in _variant_sets(data)]
+    fits = [(name, method, train, test) for name, train, test in sides if train.limit(1).count() > 0
+            for method in methods]
+
+    def score(fit):
+        name, method, train, test = fit
+        m = models.regression_metrics(methods[method](train, test)).first()
+        return name, method, m["n"], m["rmse"], m["mae"], m["r2"]
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        frames = list(pool.map(score, fits))
     return spark.createDataFrame(frames, "variant string, method string, n bigint, rmse double, mae double, r2 double")
 
 
@@ -165,12 +178,13 @@ def train_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     data = prepare_tickets(spark, tables_dir, job="train_duration_model")
     base = fresh_dir(spark, "train_duration_model")
-    out = []
-    for name, rows in _variant_sets(data):
+
+    def train_variant(variant):
+        name, rows = variant
         train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
         n_train, n_test = train.count(), test.count()
         if n_train == 0:
-            continue
+            return None
         model = _fit_boosted(data, train)
         path = f"{base}/model_{name}"
         model.write().overwrite().save(path)
@@ -181,7 +195,10 @@ def train_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         if mismatched:
             raise RuntimeError(f"reloaded model for {name} scores {mismatched} rows differently")
         m = models.regression_metrics(fitted).first()
-        out.append((name, n_train, n_test, m["rmse"], m["mae"], m["r2"]))
+        return name, n_train, n_test, m["rmse"], m["mae"], m["r2"]
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        out = [r for r in pool.map(train_variant, _variant_sets(data)) if r is not None]
     return spark.createDataFrame(out, "variant string, train_rows bigint, test_rows bigint, rmse double, "
                                       "mae double, r2 double")
 
@@ -287,7 +304,8 @@ def prepare_developers(spark: SparkSession, tables_dir: str, fill: float = TREE_
     """Encoded developer rows with their stratified split and design matrix (stored once)."""
     t = Tracker(spark, tables_dir)
     rows = developer_training_rows(spark, tables_dir)
-    encoded = store(features.encode_developers(rows, t.value_rules), f"{job_dir(spark, 'developer_model')}/encoded")
+    encoded = store(features.encode_developers(rows, t.value_rules).sortWithinPartitions("key", "developer_code"),
+                    f"{job_dir(spark, 'developer_model')}/encoded")
     vocab = {"labels_on": sorted({v for r in encoded.select(F.explode("labels_on")).distinct().collect()
                                   for v in r})}
     split = features.stratified_split(encoded, "developer_code", ["key"], seed=SEED)
@@ -347,8 +365,6 @@ def boosted_cross_validation(spark: SparkSession, tables_dir: str, folds: int =
     independent Spark jobs, so a few are fitted concurrently from driver
     threads; each reports its per-round error on its held-out fold in one pass.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     import numpy as np
 
     data = prepare_tickets(spark, tables_dir)
@@ -361,7 +377,7 @@ def boosted_cross_validation(spark: SparkSession, tables_dir: str, folds: int =
         model = models.boosted_regressor(max_iter=max_rounds, seed=SEED).fit(train)
         return models.per_round_rmse(model, test)
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
         curves = [c for c in pool.map(fold_errors, range(folds)) if c is not None]
     if not curves:
         return spark.createDataFrame([], "round int, mean_test_rmse double, std_test_rmse double")
