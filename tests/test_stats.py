@@ -36,6 +36,23 @@ def test_describe(values):
             assert math.isclose(r[name], np.quantile(x, q))
 
 
+def test_exact_quantiles_with_a_hot_group(spark):
+    # Made-up values: one group holds most rows (with many ties), one has a single value, one only nulls.
+    rng = np.random.default_rng(7)
+    hot = [("hot", float(v)) for v in rng.integers(0, 40, 3000)] + [("hot", float(v)) for v in rng.random(500)]
+    rows = hot + [("one", 2.5), ("few", 1.0), ("few", 9.0), ("few", 4.0), ("none", None), ("few", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = {r.g: r for r in stats.exact_quantiles(df, "v", probs, by=("g",)).collect()}
+    assert set(got) == {"hot", "one", "few"}
+    for g, r in got.items():
+        x = np.array([v for k, v in rows if k == g and v is not None])
+        for i, p in enumerate(probs):
+            assert math.isclose(r[f"q{i}"], np.quantile(x, p), rel_tol=1e-12, abs_tol=1e-12), (g, p)
+    overall = stats.exact_quantiles(df, "v", (0.5,)).collect()
+    assert math.isclose(overall[0]["q0"], np.quantile([v for _, v in rows if v is not None], 0.5))
+
+
 def test_histogram_bins(values):
     rows = stats.histogram_bins(values, "days", 3, by=("status",)).collect()
     x = _facet("a")

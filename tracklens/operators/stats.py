@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tracklens.functions.distributions import normal_cdf, t_quantile
-from tracklens.functions.ranking import global_rank
+from tracklens.functions.joins import bounded_broadcast
+from tracklens.functions.ranking import global_rank, group_rank
 from tracklens.session import materialize
 
 
@@ -91,17 +92,50 @@ def histogram_adaptive(df: DataFrame, col: str, divisor: float = 1.0, max_bins:
     return counted.select(*by, "bin", *_bin_bounds(), "rows", F.col("bins").cast("int").alias("bins"))
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact, linearly interpolated percentiles of ``col`` per facet, without gathering a facet's values.
+
+    The value at probability ``p`` lies at 0-based position ``(n - 1) * p`` of
+    the sorted values, between the ranks ``floor`` and ``ceil`` of it.  Ranks
+    come from range-cut windows (``group_rank``), so only the two rows around
+    each position reach the final aggregation.  Returns ``by`` and one column
+    ``q0``, ``q1``, ... per probability; facets without values are absent.
+    """
+    g = list(by)
+    vals = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_x"))
+    sizes = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = group_rank(vals, "_x", g, alias="_r")
+    ranked = ranked.join(bounded_broadcast(sizes), g) if g else ranked.join(F.broadcast(sizes))
+    pos = [(F.col("_n") - 1) * F.lit(p) for p in probs]
+    lo = [F.floor(e) + 1 for e in pos]
+    hi = [F.ceil(e) + 1 for e in pos]
+    wanted = ranked.where(F.col("_r").isin(*lo, *hi) if len(probs) else F.lit(False))
+    picks = []
+    for i in range(len(probs)):
+        picks += [F.max(F.when(F.col("_r") == lo[i], F.col("_x"))).alias(f"_lo{i}"),
+                  F.max(F.when(F.col("_r") == hi[i], F.col("_x"))).alias(f"_hi{i}")]
+    picked = wanted.groupBy(*g, "_n").agg(*picks)
+    out = []
+    for i, p in enumerate(probs):
+        frac = (F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))
+        out.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}"))
+    return picked.select(*g, *out)
+
+
 def describe(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max per facet (exact percentiles)."""
+    """Count, mean, sample std, min, interpolated quartiles and max per facet (exact percentiles).
+
+    Moments come from one partial aggregation; quartiles from ``exact_quantiles``,
+    so a facet with most of the rows is still spread over many tasks.
+    """
     x = F.col(col).cast("double")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    aggs = [
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-        q.alias("_q"), F.max(x).alias("max"),
-    ]
-    out = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return out.select(*by, "count", "mean", "std", "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q75"), "max")
+    aggs = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+            F.max(x).alias("max")]
+    moments = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    quarts = exact_quantiles(df, col, (0.25, 0.5, 0.75), by)
+    joined = moments.join(quarts, list(by), "left") if by else moments.join(F.broadcast(quarts), how="left")
+    return joined.select(*by, "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
+                         F.col("q2").alias("q75"), "max")
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9),

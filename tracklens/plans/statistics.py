@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.times import Interval
 from tracklens.operators import developers, stats, tickets, timeline
+from tracklens.session import materialize
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -46,7 +47,7 @@ def ticket_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_segment_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of segment days per status."""
-    return stats.describe(_segment_values(spark, tables_dir), "days", by=("status",))
+    return stats.describe(materialize(_segment_values(spark, tables_dir)), "days", by=("status",))
 
 
 def approx_segment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
