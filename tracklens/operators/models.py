@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens.functions.ranking import global_rank
+from tracklens.operators.stats import exact_quantiles
 
 TICKET_BASE = ["type_code", "priority_code", "n_components", "n_labels", "comments", "links", "cycling"]
 DEVELOPER_BASE = ["type_code", "priority_code", "comments", "changes", "n_labels", "cycling", "days"]
@@ -209,7 +210,8 @@ def epsilon_regression(train: DataFrame, target: str, c: float = 1.0, epsilon: f
     median and keeps the iterate with the lowest objective (Adam steps).
     """
     n = train.count()
-    med = train.agg(F.percentile(F.col(target).cast("double"), 0.5).alias("m")).first()["m"] or 0.0
+    mid = exact_quantiles(train, target, (0.5,)).first()
+    med = (mid["q0"] if mid is not None else None) or 0.0
     spread = train.agg(F.stddev_pop(F.col(target).cast("double")).alias("s")).first()["s"] or 1.0
     dim = len(train.select("rff").first()["rff"])
     w = np.zeros(dim)
