@@ -141,6 +141,16 @@ def test_pareto_fit(spark):
     assert math.isclose(r.shape, 1 / (np.log(x).mean() - math.log(2.0)))
 
 
+def test_pareto_fit_edge_cases(spark):
+    empty = stats.pareto_fit(spark.createDataFrame([(0.0,), (-1.0,), (None,)], "hours double"), "hours").first()
+    assert empty.n == 0 and empty.scale is None and empty.shape is None
+    same = stats.pareto_fit(spark.createDataFrame([(4.0,), (4.0,)], "hours double"), "hours").first()
+    assert same.n == 2 and same.scale == 4.0 and same.shape is None
+    # The most frequent value wins over a smaller, rarer one.
+    many = stats.pareto_fit(spark.createDataFrame([(1.0,), (7.0,), (7.0,), (9.0,)], "hours double"), "hours").first()
+    assert many.n == 4 and many.scale == 7.0
+
+
 def test_approx_quantiles_rank_bound(spark):
     x = np.arange(1, 1001, dtype=float)
     df = spark.createDataFrame([(float(v),) for v in x], "days double")

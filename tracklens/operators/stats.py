@@ -209,9 +209,19 @@ def _gap_step(acc: Column, e: Column) -> Column:
 
 
 def pareto_fit(df: DataFrame, col: str) -> DataFrame:
-    """Pareto scale (the mode, smallest on ties) and shape ``1 / (mean(ln x) - ln scale)`` of positive values."""
+    """Pareto scale (the mode, smallest on ties) and shape ``1 / (mean(ln x) - ln scale)`` of positive values.
+
+    Values are first counted per distinct value (a partial aggregation spread
+    by value), then one aggregation over those counts gives the size, the mean
+    log and the most frequent value, so no task holds every distinct value.
+    """
     vals = df.where(F.col(col) > 0).select(F.col(col).cast("double").alias("x"))
-    fit = vals.agg(F.count(F.lit(1)).alias("n"), F.mode("x", True).alias("scale"), F.avg(F.log("x")).alias("_ml"))
+    counts = vals.groupBy("x").agg(F.count(F.lit(1)).alias("_c"))
+    fit = counts.agg(
+        F.coalesce(F.sum("_c"), F.lit(0)).alias("n"),
+        F.min_by("x", F.struct((-F.col("_c")).alias("c"), F.col("x").alias("x"))).alias("scale"),
+        (F.sum(F.col("_c") * F.log("x")) / F.sum("_c")).alias("_ml"),
+    )
     shape = F.try_divide(F.lit(1.0), F.col("_ml") - F.log("scale"))
     return fit.select("n", "scale", F.when(F.col("_ml") != F.log("scale"), shape).alias("shape"))
 
