@@ -157,3 +157,22 @@ def test_approx_quantiles_rank_bound(spark):
     r = stats.approx_quantiles(df, "days").first()
     for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")):
         assert abs(r[name] - math.ceil(p * len(x))) <= 0.01 * len(x)
+
+
+def test_group_rank_is_a_dense_order_per_group(spark):
+    from tracklens.functions.ranking import global_rank, group_rank
+
+    # Made-up values: a hot group with ties across many ranges, a one-row group and a small group.
+    rng = np.random.default_rng(11)
+    rows = [("hot", i, float(v)) for i, v in enumerate(rng.integers(0, 25, 2000))]
+    rows += [("one", 5000, 1.0), ("few", 5001, 3.0), ("few", 5002, -2.0), ("few", 5003, 3.0)]
+    df = spark.createDataFrame(rows, "g string, id int, v double").repartition(5)
+    got = group_rank(df, "v", ["g"], ranges=16).collect()
+    assert len(got) == len(rows)
+    for g in ("hot", "one", "few"):
+        mine = sorted((r["rank"], r.v) for r in got if r.g == g)
+        assert [k for k, _ in mine] == list(range(1, len(mine) + 1))
+        assert [v for _, v in mine] == sorted(v for k, _, v in rows if k == g)
+    overall = sorted((r["rank"], r.v) for r in global_rank(df, "v", ["id"]).collect())
+    assert [k for k, _ in overall] == list(range(1, len(rows) + 1))
+    assert [v for _, v in overall] == sorted(v for _, _, v in rows)
