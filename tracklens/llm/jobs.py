@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.decontaminate import contamination
 from tracklens.llm.langid import identify_languages, learn_languages
 from tracklens.llm.packing import pack_documents
+from tracklens.llm.pii import KINDS, learn_tagger, personal_data
 from tracklens.llm.quality import assess_quality
 from tracklens.llm.simhash import near_duplicates
+from tracklens.llm.tokenfiles import read_token_files, write_token_files
 from tracklens.llm.warc import archive_round_trip
-from tracklens.session import read_table
+from tracklens.session import fresh_dir, read_table
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +54,25 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's token ids begin in the ordered corpus, as read back from its compressed files."""
+    folder = fresh_dir(spark, "tokens")
+    segments = write_token_files(read_table(spark, tables_dir, "documents"), folder)
+    read = read_token_files(segments, folder)
+    return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
+
+
+def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the exact patterns' matches in every document, and all spans found in it."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data(docs, learn_tagger(docs))
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
