@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tracklens.llm.decontaminate import contamination
 from tracklens.llm.langid import identify_languages, learn_languages
+from tracklens.llm.licenses import known_licenses, scan_licenses
 from tracklens.llm.packing import pack_documents
 from tracklens.llm.pii import KINDS, learn_tagger, personal_data
 from tracklens.llm.quality import assess_quality
 from tracklens.llm.simhash import near_duplicates
 from tracklens.llm.tokenfiles import read_token_files, write_token_files
+from tracklens.llm.toxicity import learn_chain, rate_toxicity
 from tracklens.llm.warc import archive_round_trip
 from tracklens.session import fresh_dir, read_table
 
@@ -76,3 +78,20 @@ def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFr
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(counted, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences whose text or notice each document carries."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"), known_licenses(spark))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the rated ones.
+
+    The chain goes from coarse to grave: objectionable (toxic or of low quality), toxic, and severe (both).
+    """
+    docs, rated = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    toxic, poor = F.col("toxic") == 1, F.col("quality") == 0
+    labels = rated.select("doc_id", (toxic | poor).cast("int").alias("objectionable"), toxic.cast("int").alias("toxic"), (toxic & poor).cast("int").alias("severe"))
+    chances = rate_toxicity(docs, learn_chain(docs, labels, ["objectionable", "toxic", "severe"]))
+    return chances.withColumn("is_toxic", F.col("p_toxic") >= 0.3)

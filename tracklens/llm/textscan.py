@@ -83,11 +83,14 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def find_words(block: TextBlock, separator: np.ndarray = WHITE_SPACE, fold: np.ndarray | None = None) -> Words:
+def find_words(
+    block: TextBlock, separator: np.ndarray = WHITE_SPACE, fold: np.ndarray | None = None, most_bytes: int | None = None
+) -> Words:
     """The maximal runs of bytes that are no separator, never across two texts.
 
     ``separator`` flags each of the 256 byte values; ``fold`` maps bytes before
-    hashing, so that words equal after folding have equal hashes.
+    hashing, so that words equal after folding have equal hashes.  With
+    ``most_bytes`` only the beginning of a longer word counts.
     """
     inside = np.empty(len(block.data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
@@ -99,6 +102,8 @@ def find_words(block: TextBlock, separator: np.ndarray = WHITE_SPACE, fold: np.n
     joined = borders[inside[borders] & inside[borders + 1]]  # a word that ends one text and one that begins the next
     begins[joined] = stops[joined] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
+    if most_bytes:
+        ends = np.minimum(ends, starts + most_bytes)
     values = _BYTE_VALUES if fold is None else _BYTE_VALUES[fold]
     return Words(starts, ends, _hashes(block.data, starts, ends, values), np.searchsorted(starts, block.offsets))
 
