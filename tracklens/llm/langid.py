@@ -89,15 +89,15 @@ def count_phrases(block: TextBlock, automaton: Automaton) -> np.ndarray:
     table, from_start = automaton.next.ravel(), automaton.next[0]
     symbols = automaton.column[block.data]
     state = np.zeros(len(owner), dtype=np.int64)
-    phrases = np.ones(len(owner), dtype=np.int64)
+    phrases = np.zeros(len(owner), dtype=np.int64)
     for step, n in enumerate(live.tolist()):
         if not n:
             break
         symbol = symbols[starts[:n] + step]
         goal = table[state[:n] * width + symbol]
-        stuck = np.flatnonzero(goal == 0)
-        phrases[stuck] += 1
-        goal[stuck] = from_start[symbol[stuck]]
+        begins = np.flatnonzero((goal == 0) | (state[:n] == 0))
+        phrases[begins] += 1
+        goal[begins] = from_start[symbol[begins]]
         state[:n] = goal
     return np.bincount(owner, weights=phrases, minlength=block.rows)
 

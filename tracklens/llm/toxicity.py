@@ -93,7 +93,7 @@ def _telling(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, most: i
     return np.unique(np.concatenate(chosen))
 
 
-def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 12_000, features: int = 250) -> Chain:
+def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = 8_000, features: int = 250) -> Chain:
     """Train on about ``sample_rows`` rows of ``labels (doc_id, <category> 0/1, ...)`` and their ``docs (doc_id, text)``."""
     own = labels.select(F.col("doc_id").cast("long"), *(F.col(c).cast("double") for c in categories)).dropna()
     share = F.lit(float(sample_rows) * (1 << 30) / max(1, own.count()))
