@@ -123,12 +123,24 @@ def _cond_expectation(t, x, subset, node=0):
     return (t["cover"][l] * _cond_expectation(t, x, subset, l) + t["cover"][r] * _cond_expectation(t, x, subset, r)) / c
 
 
+def _deep_tree():
+    # Feature 0 is tested again below feature 1, so one path holds it twice.
+    t = {
+        "left": np.array([1, -1, 3, 5, -1, -1, -1]), "right": np.array([2, -1, 4, 6, -1, -1, -1]),
+        "feature": np.array([0, -1, 1, 0, -1, -1, -1]), "threshold": np.array([0.5, 0, 1.5, 2.0, 0, 0, 0]),
+        "value": np.array([0.0, 10.0, 0.0, 0.0, 50.0, 20.0, 35.0]), "cover": np.array([12.0, 4.0, 8.0, 5.0, 3.0, 2.0, 3.0]),
+        "weight": 1.0, "root": 0,
+    }
+    return t
+
+
+@pytest.mark.parametrize("tree", [_tiny_tree, _deep_tree])
 @pytest.mark.parametrize("x", [np.array([0.0, 0.0, 9.0]), np.array([1.0, 2.0, 0.0]), np.array([1.0, 1.0, 1.0])])
-def test_tree_shap_matches_brute_force(x):
-    t = _tiny_tree()
+def test_tree_shap_matches_brute_force(x, tree):
+    t = tree()
     n = 3
-    phi = np.zeros(n)
-    explain.tree_shap(t, x, phi)
+    phi, prediction = explain.tree_attributions(t, x[None, :])
+    phi = phi[0]
     brute = np.zeros(n)
     for i in range(n):
         others = [j for j in range(n) if j != i]
@@ -137,7 +149,7 @@ def test_tree_shap_matches_brute_force(x):
                 w = math.factorial(k) * math.factorial(n - k - 1) / math.factorial(n)
                 brute[i] += w * (_cond_expectation(t, x, set(s) | {i}) - _cond_expectation(t, x, set(s)))
     assert np.allclose(phi, brute)
-    assert math.isclose(explain.expected_value(t) + phi.sum(), explain.predict_tree(t, x))
+    assert math.isclose(explain.expected_value(t) + phi.sum(), prediction[0])
     assert phi[2] == 0.0
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 from tracklens.plans import loading, report_sql, reports
 

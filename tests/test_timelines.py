@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 from tracklens.functions.times import Interval
 from tracklens.operators import timeline

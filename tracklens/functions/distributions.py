@@ -3,13 +3,14 @@
 Spark has no ``erf``.  The normal CDF uses the Abramowitz and Stegun rational
 approximation 26.2.17, whose absolute error is below 7.5e-8.  Student t
 quantiles are only needed for a handful of aggregated rows (one per group),
-so they are computed in Python from the regularised incomplete beta function
+so they are computed in Python from its finite series
 by bisection.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,70 +29,42 @@ def normal_cdf(z: Column) -> Column:
     return F.when(z >= 0, F.lit(1.0) - upper).otherwise(upper)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, df: float) -> float:
-    """Student t CDF with ``df`` degrees of freedom."""
-    x = df / (df + t * t)
-    tail = 0.5 * incomplete_beta(df / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
+def t_cdf(t: float, df: int) -> float:
+    """Student t CDF for a whole number of degrees of freedom, from its finite series in the angle atan(t / sqrt(df))."""
+    angle = math.atan2(t, math.sqrt(df))
+    cos2 = math.cos(angle) ** 2
+    odd = df % 2
+    term = math.cos(angle) if odd else 1.0
+    total = term if df > 1 else 0.0
+    for k in range(2 + odd, df - 1, 2):
+        term *= cos2 * (k - 1) / k
+        total += term
+    inside = math.sin(angle) * total
+    if odd:
+        inside = 2.0 / math.pi * (angle + inside)
+    return 0.5 + 0.5 * inside
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Student t quantile by bisection on the CDF (to about 1e-12)."""
-    if not 0.0 < p < 1.0 or df <= 0:
+    """Student t quantile: bisection on the series, or an expansion around the normal quantile for many degrees."""
+    if not 0.0 < p < 1.0 or df < 1:
         return float("nan")
     if p == 0.5:
         return 0.0
-    lo, hi = -1.0, 1.0
-    while t_cdf(lo, df) > p:
-        lo *= 2.0
-    while t_cdf(hi, df) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_cdf(mid, df) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, abs(mid)):
+    df = round(df)
+    if df > 1000:
+        z = NormalDist().inv_cdf(p)
+        first = (z**3 + z) / 4
+        second = (5 * z**5 + 16 * z**3 + 3 * z) / 96
+        third = (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+        return z + first / df + second / df**2 + third / df**3
+    reach = 1.0
+    while t_cdf(reach, df) < max(p, 1.0 - p):
+        reach *= 2.0
+    low, high = -reach, reach
+    while high - low > 1e-13 * max(1.0, abs(low + high)):
+        middle = (low + high) / 2
+        if middle in (low, high):
             break
-    return 0.5 * (lo + hi)
+        low, high = (middle, high) if t_cdf(middle, df) < p else (low, middle)
+    return (low + high) / 2

@@ -62,7 +62,9 @@ def ntz(value: dt.datetime | dt.date | str) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    gap = _col(end) - _col(start)
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(unit), gap).cast("long") * size for unit, size in parts.items()), F.lit(0).cast("long"))
 
 
 def day_boundaries(start: str | Column, end: str | Column) -> Column:
@@ -72,7 +74,7 @@ def day_boundaries(start: str | Column, end: str | Column) -> Column:
 
 def hour_boundaries(start: str | Column, end: str | Column) -> Column:
     """Clock-hour boundaries crossed from ``start`` to ``end``."""
-    return F.timestamp_diff("HOUR", F.date_trunc("HOUR", _col(start)), F.date_trunc("HOUR", _col(end)))
+    return (day_boundaries(start, end) * 24 + F.hour(_col(end)) - F.hour(_col(start))).cast("long")
 
 
 def report_week(c: str | Column) -> Column:

@@ -43,8 +43,8 @@ def transition_frequency(
     With no dimension at all the result is one total.  Issues are joined only
     when type or priority is asked for.  The limit applies only when
     ``0 < limit < 100``; an order other than ASC or DESC means DESC.  Rows are
-    ranked by the dimensions first, then the count, then the transition
-    (nulls last), so the limit keeps a well-defined set.
+    ranked by the count, then the dimensions, then the transition (nulls last);
+    with ``by_week`` the dimensions come first, so the limit keeps the first weeks.
     """
     rows = status_transitions(changes, iv)
     dims: list[str] = []
@@ -66,7 +66,8 @@ def transition_frequency(
     count_order = F.col("total_transitions").asc() if direction == "ASC" else F.col("total_transitions").desc()
     lead_dims = [F.col(d).asc_nulls_last() for d in dims if d != "transition"]
     tail = [F.col("transition").asc_nulls_last()] if by_status else []
-    return counted.orderBy(*lead_dims, count_order, *tail).limit(limit)
+    order_by = [*lead_dims, count_order] if by_week else [count_order, *lead_dims]
+    return counted.orderBy(*order_by, *tail).limit(limit)
 
 
 def weekly_transitions(changes: DataFrame, issues: DataFrame, iv: Interval) -> DataFrame:

@@ -14,6 +14,8 @@ output.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -88,77 +90,47 @@ def expected_value(t: dict, node: int | None = None) -> float:
     return float((t["cover"][left] * expected_value(t, left) + t["cover"][right] * expected_value(t, right)) / total)
 
 
-def predict_tree(t: dict, x: np.ndarray) -> float:
-    node = t["root"]
-    while t["left"][node] >= 0:
-        node = t["left"][node] if x[t["feature"][node]] <= t["threshold"][node] else t["right"][node]
-    return float(t["value"][node])
-
-
-def _extend(fi, zf, of, pw, d, pz, po, pf):
-    fi[d], zf[d], of[d] = pf, pz, po
-    pw[d] = 1.0 if d == 0 else 0.0
-    for i in range(d - 1, -1, -1):
-        pw[i + 1] += po * pw[i] * (i + 1) / (d + 1)
-        pw[i] = pz * pw[i] * (d - i) / (d + 1)
-
-
-def _unwind(fi, zf, of, pw, d, k):
-    one, zero = of[k], zf[k]
-    nxt = pw[d]
-    for i in range(d - 1, -1, -1):
-        if one != 0:
-            tmp = pw[i]
-            pw[i] = nxt * (d + 1) / ((i + 1) * one)
-            nxt = tmp - pw[i] * zero * (d - i) / (d + 1)
-        else:
-            pw[i] = pw[i] * (d + 1) / (zero * (d - i))
-    for i in range(k, d):
-        fi[i], zf[i], of[i] = fi[i + 1], zf[i + 1], of[i + 1]
-
-
-def _unwound_sum(zf, of, pw, d, k):
-    one, zero = of[k], zf[k]
-    nxt = pw[d]
-    total = 0.0
-    for i in range(d - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (d + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = pw[i] - tmp * zero * (d - i) / (d + 1)
-        else:
-            total += (pw[i] / zero) / ((d - i) / (d + 1))
-    return total
-
-
-def tree_shap(t: dict, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
-    """Add ``scale`` times one tree's path-dependent Shapley values for row ``x`` to ``phi``."""
-
-    def recurse(node, d, fi, zf, of, pw, pz, po, pf):
-        fi, zf, of, pw = fi[:d] + [0], zf[:d] + [0.0], of[:d] + [0.0], pw[:d] + [0.0]
-        _extend(fi, zf, of, pw, d, pz, po, pf)
-        left = t["left"][node]
-        if left < 0:
-            for i in range(1, d + 1):
-                w = _unwound_sum(zf, of, pw, d, i)
-                phi[fi[i]] += scale * w * (of[i] - zf[i]) * t["value"][node]
-            return
-        right = t["right"][node]
-        f = t["feature"][node]
-        hot, cold = (left, right) if x[f] <= t["threshold"][node] else (right, left)
-        cover = t["cover"][node]
-        iz, io = 1.0, 1.0
-        k = next((i for i in range(1, d + 1) if fi[i] == f), None)
-        if k is not None:
-            iz, io = zf[k], of[k]
-            _unwind(fi, zf, of, pw, d, k)
-            d -= 1
-            fi, zf, of, pw = fi[: d + 1], zf[: d + 1], of[: d + 1], pw[: d + 1]
-        if cover > 0:
-            recurse(hot, d + 1, fi, zf, of, pw, t["cover"][hot] / cover * iz, io, f)
-            recurse(cold, d + 1, fi, zf, of, pw, t["cover"][cold] / cover * iz, 0.0, f)
-
-    recurse(t["root"], 0, [], [], [], [], 1.0, 1.0, -1)
+def _leaves(t: dict) -> list[tuple[float, dict[int, tuple[float, list[tuple[float, bool]]]]]]:
+    """Each leaf's value and, per feature on its path, the share of cover that follows and the tests to pass."""
+    out, open_nodes = [], [(t["root"], {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        if t["left"][node] < 0:
+            out.append((float(t["value"][node]), path))
+            continue
+        feature, total = int(t["feature"][node]), t["cover"][t["left"][node]] + t["cover"][t["right"][node]]
+        for child, is_left in ((t["left"][node], True), (t["right"][node], False)):
+            share, tests = path.get(feature, (1.0, []))
+            share *= t["cover"][child] / total if total > 0 else 0.5
+            open_nodes.append((child, {**path, feature: (share, [*tests, (float(t["threshold"][node]), is_left)])}))
+    return out
+
+
+def tree_attributions(t: dict, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Path-dependent Shapley values (rows by features) and predictions of one tree for all rows of ``x``.
+
+    A leaf pays its value if each of its features is either known and passes its
+    tests, or unknown and follows by its share of cover.  A feature's part is
+    therefore (passes - share) times the other features' product, averaged over
+    all orders in which features become known; the product is expanded by the
+    number of known features.
+    """
+    phi, prediction = np.zeros(x.shape), np.zeros(len(x))
+    for value, path in _leaves(t):
+        names = list(path)
+        shares = [path[f][0] for f in names]
+        passes = [np.all([(x[:, f] <= cut) == is_left for cut, is_left in path[f][1]], axis=0).astype(float) for f in names]
+        prediction += value * np.prod(passes, axis=0) if names else value
+        orders = math.factorial(len(names))
+        for i, feature in enumerate(names):
+            known = np.zeros((len(names), len(x)))
+            known[0] = 1.0
+            for j in range(len(names)):
+                if j != i:
+                    known[1:], known[0] = known[1:] * shares[j] + known[:-1] * passes[j], known[0] * shares[j]
+            weights = [math.factorial(k) * math.factorial(len(names) - 1 - k) / orders for k in range(len(names))]
+            phi[:, feature] += value * (passes[i] - shares[i]) * (weights @ known)
+    return phi, prediction
 
 
 def shap_values(rows: DataFrame, key: list[str], trees: list[dict], feature_names: list[str],
@@ -177,17 +149,14 @@ def shap_values(rows: DataFrame, key: list[str], trees: list[dict], feature_name
 
     def explain(batches):
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                x = np.asarray(r["_x"], dtype=float)
-                phi = np.zeros(n_feat)
-                pred = 0.0
-                for t in trees:
-                    tree_shap(t, x, phi, t["weight"])
-                    pred += t["weight"] * predict_tree(t, x)
-                for j in range(n_feat):
-                    out.append([r[k] for k in key] + [names[j], float(phi[j]), base, pred])
-            yield pd.DataFrame(out, columns=[*key, "feature", "attribution", "base_value", "prediction"])
+            x = np.array(pdf["_x"].tolist(), dtype=float).reshape(len(pdf), n_feat)
+            phi, pred = np.zeros(x.shape), np.zeros(len(x))
+            for t in trees:
+                own, value = tree_attributions(t, x)
+                phi += t["weight"] * own
+                pred += t["weight"] * value
+            out = pdf[key].loc[pdf.index.repeat(n_feat)].reset_index(drop=True)
+            yield out.assign(feature=names * len(pdf), attribution=phi.ravel(), base_value=base, prediction=np.repeat(pred, n_feat))
 
     prepared = rows.select(*key, vector_to_array(F.col(features_col)).alias("_x"))
     return prepared.mapInPandas(explain, schema)

@@ -72,17 +72,16 @@ def design(df: DataFrame, base: list[str], vocab: dict[str, list[str]], fill: fl
 
 
 def boosted_regressor(max_iter: int = 100, step: float = 0.25, depth: int = 2, seed: int = 42,
-                      label: str = "hours", min_rows: int = 20, subsample: float = 0.5) -> GBTRegressor:
+                      label: str = "hours", min_rows: int = 20) -> GBTRegressor:
     """Boosted regression trees with squared loss and a 0.3 column share per node.
 
-    Shallow trees with at least ``min_rows`` rows per leaf, each fitted on a
-    ``subsample`` of the rows, keep a 0.25 learning rate over 100 rounds from
-    overfitting the noisy hours target.
+    Every tree is fitted on all rows.  Shallow trees with at least ``min_rows``
+    rows per leaf keep a 0.25 learning rate over 100 rounds from overfitting
+    the noisy hours target.
     """
     return GBTRegressor(
         labelCol=label, featuresCol="features", maxIter=max_iter, stepSize=step, maxDepth=depth,
         featureSubsetStrategy="0.3", lossType="squared", seed=seed, minInstancesPerNode=min_rows,
-        subsamplingRate=subsample,
     )
 
 

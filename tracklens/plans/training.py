@@ -13,6 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def prepare_tickets(spark: SparkSession, tables_dir: str, job: str = "duration_m
             "components_on": features.vocabulary(comp_vocab, "value"),
         }
         # Rows are sorted inside each partition (no shuffle) so the stored files, and with
-        # them every seeded row subsample of the fits, are the same on each run.
+        # them every seeded choice of the fits, are the same on each run.
         encoded = store(features.encode_clean_tickets(clean, label_vocab, comp_vocab).sortWithinPartitions("key"),
                         f"{job_dir(spark, job)}/encoded_tickets")
     finally:
@@ -333,11 +334,14 @@ def boosted_developer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kernel_developer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RBF support-vector classifier (random Fourier features, one-versus-rest) of the developer code."""
-    table, _ = prepare_developers(spark, tables_dir)
+    table, names = prepare_developers(spark, tables_dir)
     train = table.where(F.col("split") == "train")
     if train.select("developer_code").distinct().count() < 2:
         return _single_class(spark, table)
-    cols = ["type_code", "priority_code", "comments", "changes", "n_labels", "cycling", "days"]
+    cols = [f"x{i}" for i in range(len(names))]
+    values = vector_to_array("features")
+    table = table.select("key", "developer_code", "split", *[values[i].alias(c) for i, c in enumerate(cols)])
+    train = table.where(F.col("split") == "train")
     train_x, all_x = models.standardise(train, [train, table], cols)
     z = models.rff_vectors(models.fourier_features(all_x.select("key", "developer_code", "split", *cols), cols,
                                                    gamma=0.1, seed=SEED)).cache()

@@ -131,13 +131,12 @@ def read_dump(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
 
     ``fmt='json'`` reads gzipped or plain JSON; both JSON Lines and files holding
     one JSON array are accepted (an array is split into one row per element).
-    Parquet dumps are read with the schema's columns only, so unused nested
-    fields are pruned at the scan.
+    Parquet fields, nested ones too, are matched by name whatever their order
+    in the files; those that the schema lacks are not read.
     """
     if fmt == "json":
         return spark.read.schema(schema).option("multiLine", _looks_like_array(spark, path)).json(path)
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def _looks_like_array(spark: SparkSession, path: str) -> bool:

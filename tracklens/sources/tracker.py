@@ -9,6 +9,7 @@ down to the scans.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,10 @@ class Tracker:
 
     def raw(self, name: str) -> DataFrame:
         """A landed dump, projected onto its explicit schema."""
-        df = read_table(self.spark, self.tables_dir, name)
         schema = dumps.RAW_SCHEMAS.get(name)
         if schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            return self.table(name)
+        return dumps.read_dump(self.spark, os.path.join(self.tables_dir, f"{name}.parquet"), schema)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
