@@ -10,6 +10,7 @@ from tracklens.functions.times import hour_boundaries, ntz, seconds_between
 from tracklens.operators.activity import transition_frequency
 from tracklens.plans import loading, streaming
 from tracklens.sources.dumps import CHANGE_SCHEMA, normalise_changes, read_dump
+from tracklens.sources.pages import assemble_pages
 from tracklens.streaming.changes import STREAM_COLUMNS
 
 
@@ -62,3 +63,23 @@ def test_top_transitions_by_type_are_the_largest(spark):
     issues = spark.createDataFrame([*[(f"K{i}", "Bug", "P") for i in range(3)], ("K9", "Task", "P")], "key string, issue_type string, priority string")
     top = transition_frequency(changes, issues, Interval(dt.datetime(2019, 10, 1), dt.datetime(2020, 1, 1)), limit=1, by_issue_type=True)
     assert [(r.issue_type, r.total_transitions) for r in top.collect()] == [("Task", 5)]
+
+
+def test_pages_are_assembled_across_gaps_overlaps_and_repeats(spark):
+    def entry(number, body="old"):
+        return {"id": str(number), "created": f"2020-01-0{number}T10:00:00.000+0000", "body": body}
+
+    schema = ("issue_id string, issue_key string, kind string, api_date_accessed string, startAt int, maxResults int, total int, "
+              "values array<struct<id:string,created:string,body:string>>")
+    first, later = "2020-01-11 10:00:00", "2020-01-12 10:00:00"
+    pages = [("1", "K1", "comment", first, 0, 2, 4, [entry(1), entry(2)]), ("1", "K1", "comment", first, 0, 2, 4, [entry(1), entry(2)]),
+             ("1", "K1", "comment", first, 2, 2, 4, [entry(2), entry(3)]), ("1", "K1", "comment", later, 2, 2, 4, [entry(3, "new"), entry(4)]),
+             ("2", "K2", "comment", first, 0, 2, 3, [entry(1), entry(2)]), ("3", "K3", "changelog", first, 0, 2, 0, [])]
+    got = {r.issue_id: r for r in assemble_pages(spark.createDataFrame(pages, schema)).collect()}
+    assert [(v.id, v.body) for v in got["1"]["values"]] == [("1", "old"), ("2", "old"), ("3", "new"), ("4", "old")]
+    assert [(got[i].received, got[i].complete) for i in "123"] == [(4, True), (2, False), (0, True)]
+
+
+def test_fields_are_selected_by_their_catalogue_names(spark, sf0001):
+    rows = loading.friendly_fields(spark, sf0001)
+    assert {"issue_type", "reporter", "story_points"} <= set(rows.columns) and rows.count() > 0

@@ -334,7 +334,7 @@ def boosted_developer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kernel_developer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RBF support-vector classifier (random Fourier features, one-versus-rest) of the developer code."""
-    table, names = prepare_developers(spark, tables_dir)
+    table, names = prepare_developers(spark, tables_dir, fill=0.0)
     train = table.where(F.col("split") == "train")
     if train.select("developer_code").distinct().count() < 2:
         return _single_class(spark, table)

@@ -9,30 +9,10 @@ User fields yield the account key, named-value fields their name.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Display names of the dump's custom fields.
-CUSTOM_FIELD_NAMES = {"customfield_10004": "Story Points"}
-
-
-def _display_name(key: str) -> str:
-    if key in CUSTOM_FIELD_NAMES:
-        return CUSTOM_FIELD_NAMES[key]
-    words = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", key)
-    special = {"issuetype": "Issue Type", "duedate": "Due Date", "resolutiondate": "Resolution Date",
-               "issuelinks": "Linked Issues"}
-    return special.get(key, words[:1].upper() + words[1:])
-
-
-def catalogue_from_schema(spark: SparkSession, fields_schema: T.StructType) -> DataFrame:
-    """A ``(name, key)`` catalogue of the dump's ``fields`` struct, derived from its schema."""
-    rows = [(_display_name(f.name), f.name) for f in fields_schema.fields]
-    return spark.createDataFrame(rows, "name string, key string")
-
 
 def column_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
@@ -60,11 +40,12 @@ def project_fields(issues: DataFrame, catalogue: DataFrame, names: list[str],
     """Select ``names`` (display names, matched case-insensitively) from the ``fields`` struct.
 
     The catalogue is a small caller table; only the requested entries are
-    collected.  An unknown name is an error.
+    collected.  Entries that the dump lacks are passed over, of several fields
+    with one name the first by id is taken, and an unknown name is an error.
     """
-    wanted = [n.lower() for n in names]
-    found = {r["name"].lower(): r["key"] for r in
-             catalogue.where(F.lower("name").isin(wanted)).select("name", "key").collect()}
+    wanted, present = [n.lower() for n in names], issues.schema["fields"].dataType.names
+    entries = catalogue.where(F.lower("name").isin(wanted) & F.col("key").isin(present)).select("name", "key").collect()
+    found = {r["name"].lower(): r["key"] for r in sorted(entries, key=lambda r: r["key"], reverse=True)}
     missing = [n for n in names if n.lower() not in found]
     if missing:
         raise ValueError(f"unknown fields: {missing}")

@@ -1,11 +1,9 @@
 """Assembling landed API pages into per-issue envelopes.
 
-The tracker's API returns an issue's change log or comments in pages: each
-page carries ``startAt``, ``maxResults``, ``total`` and a list of values.  A
-fetcher lands pages as they come, possibly twice and in any order.  This step
-puts each issue's values back in order (``startAt + position``), keeps one copy
-per position, and tells whether the envelope is complete: every position from
-0 to ``total - 1`` present and the last page reaching ``total``.
+The tracker's API returns an issue's change log or comments in pages with
+``startAt``, ``maxResults``, ``total`` and a list of entries.  A scrape lands
+them in any order, may repeat an entry at a page border, may miss pages, and may
+itself be repeated later.
 """
 
 from __future__ import annotations
@@ -13,41 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklens.functions.times import utc_time
 
-def assemble_pages(pages: DataFrame, values: str = "values") -> DataFrame:
-    """One envelope per issue from landed pages.
 
-    ``pages`` has ``issue_id``, ``issue_key``, ``accessed``, ``startAt``,
-    ``maxResults``, ``total`` and the array column ``values``.  Returns
-    ``issue_id, issue_key, accessed, total, received, complete`` and the
-    ordered ``values`` array.
+def assemble_pages(pages: DataFrame) -> DataFrame:
+    """One envelope per issue and ``kind`` from all its landed pages.
+
+    Entries are told apart by their id, and the latest scrape's copy is kept, so
+    a later scrape fills gaps of an earlier one.  Returns ``issue_id, issue_key,
+    kind, accessed`` (the latest scrape), ``total`` as that scrape counted,
+    ``received``, ``complete`` (whether all of them are there) and the entries in
+    order of time as ``values``.
     """
-    items = pages.select(
-        "issue_id", "issue_key", "accessed", "startAt", "maxResults", "total",
-        F.posexplode_outer(values).alias("pos", "value"),
-    )
-    positioned = items.select(
-        "issue_id", "issue_key", "accessed", "total", (F.col("startAt") + F.col("maxResults")).alias("_reach"),
-        (F.col("startAt") + F.col("pos")).alias("_at"), "value",
-    )
-    per_position = positioned.where(F.col("value").isNotNull()).groupBy("issue_id", "_at").agg(
-        F.max_by("value", "accessed").alias("value")
-    )
-    per_issue = positioned.groupBy("issue_id").agg(
-        F.first("issue_key").alias("issue_key"), F.max("accessed").alias("accessed"), F.max("total").alias("total"),
-        F.max("_reach").alias("_reach"),
-    )
-    envelopes = per_position.groupBy("issue_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("_at").alias("at"), F.col("value").alias("v")))).alias("_vals"),
-        F.count(F.lit(1)).alias("received"),
-        F.max("_at").alias("_last"),
+    latest = pages.groupBy("issue_id", "kind").agg(
+        F.max_by("issue_key", "api_date_accessed").alias("issue_key"), F.max("api_date_accessed").alias("accessed"),
+        F.max_by("total", F.struct("api_date_accessed", "total")).alias("total"),
     )
-    out = per_issue.join(envelopes, "issue_id", "left").fillna(0, ["received"])
-    complete = (F.col("received") == F.col("total")) & (F.col("_reach") >= F.col("total")) & (
-        F.coalesce(F.col("_last"), F.lit(-1)) == F.col("total") - 1
+    entries = (
+        pages.select("issue_id", "kind", "api_date_accessed", F.explode("values").alias("entry"))
+        .groupBy("issue_id", "kind", "entry.id")
+        .agg(F.max_by("entry", "api_date_accessed").alias("entry"))
     )
-    return out.select(
-        "issue_id", "issue_key", "accessed", "total", F.col("received").cast("bigint").alias("received"),
-        (complete | (F.col("total") == 0)).alias("complete"),
-        F.coalesce(F.transform("_vals", lambda e: e["v"]), F.array()).alias(values),
+    timed = F.struct(utc_time("entry.created").alias("at"), F.col("entry.id").alias("id"), "entry")
+    lists = entries.groupBy("issue_id", "kind").agg(F.transform(F.sort_array(F.collect_list(timed)), lambda e: e["entry"]).alias("values"))
+    received = F.coalesce(F.size("values"), F.lit(0)).cast("long")
+    return latest.join(lists, ["issue_id", "kind"], "left").select(
+        "issue_id", "issue_key", "kind", "accessed", "total", received.alias("received"),
+        (received >= F.col("total")).alias("complete"), "values",
     )
