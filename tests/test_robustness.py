@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.times import hour_boundaries, ntz, seconds_between
 from tracklens.operators.activity import transition_frequency
+from tracklens.operators.developers import export_anonymous
 from tracklens.plans import loading, streaming
 from tracklens.sources.dumps import CHANGE_SCHEMA, normalise_changes, read_dump
 from tracklens.sources.pages import assemble_pages
@@ -83,3 +84,12 @@ def test_pages_are_assembled_across_gaps_overlaps_and_repeats(spark):
 def test_fields_are_selected_by_their_catalogue_names(spark, sf0001):
     rows = loading.friendly_fields(spark, sf0001)
     assert {"issue_type", "reporter", "story_points"} <= set(rows.columns) and rows.count() > 0
+
+
+def test_exported_statuses_keep_their_spaces(spark, tmp_path):
+    grid = spark.createDataFrame([("d1", " In Review ", 1, 2, 0, 1.5, 2.0, 1.0)],
+                                 "developer string, status string, unique_issues long, issues long, reassignments long, "
+                                 "avg_days double, max_days double, min_days double")
+    export_anonymous(grid, str(tmp_path / "grid"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "grid"))
+    assert back.first().status == " In Review " and "developer" not in back.columns

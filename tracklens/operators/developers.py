@@ -200,10 +200,10 @@ def anonymous_grid(grid: DataFrame) -> DataFrame:
 
 
 def export_anonymous(grid: DataFrame, path: str) -> None:
-    """Write one CSV file with a header per status slug (folder ``slug=<slug>``), no developer column."""
+    """Write one CSV file with a header per status slug (folder ``slug=<slug>``) into the new folder ``path``, no developer column."""
     anon = anonymous_grid(grid)
-    (anon.repartition("slug").write.mode("overwrite").option("header", True)
-     .option("escape", '"').partitionBy("slug").csv(path))
+    (anon.repartition("slug").write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).partitionBy("slug").csv(path))
 
 
 def group_report(merged: DataFrame, developers: DataFrame) -> DataFrame:

@@ -142,16 +142,6 @@ def early_events(events: DataFrame) -> DataFrame:
     )
 
 
-def persist_timelines(timelines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store timelines as Parquet, replacing an earlier table, and return the stored table.
-
-    The write goes through Spark's commit protocol, so a stopped run leaves no
-    partial table behind and a rerun produces the same table.
-    """
-    timelines.write.mode(mode).parquet(path)
-    return timelines.sparkSession.read.parquet(path)
-
-
 # --------------------------------------------------------------------------- segment filters
 
 

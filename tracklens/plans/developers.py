@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklens.functions.times import Interval, quarters
 from tracklens.operators import developers, taxonomy, timeline
 from tracklens.plans.loading import store
-from tracklens.session import job_dir, materialize
+from tracklens.session import fresh_dir, job_dir, materialize
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -80,7 +80,7 @@ def export_anonymous_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the grid without developer keys as one CSV per status, and read the files back."""
     from pyspark.sql import types as T
 
-    path = f"{job_dir(spark, 'anonymous_grid')}/by_status"
+    path = fresh_dir(spark, "anonymous_grid")
     developers.export_anonymous(_grid(Tracker(spark, tables_dir)), path)
     schema = T.StructType([
         T.StructField("status", T.StringType()),

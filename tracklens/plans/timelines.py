@@ -73,8 +73,8 @@ def quarter_daily_load(spark: SparkSession, tables_dir: str, iv: Interval = QUAR
 def status_time_report(spark: SparkSession, tables_dir: str, iv: Interval = QUARTER) -> DataFrame:
     """Quarterly job: raw dumps to stored tables, stored timelines and a stored time-in-status report.
 
-    Each stage reads what the stage before stored, so a rerun after a stop
-    resumes from stored tables and lineage stays short.
+    Each stage reads what the stage before stored, so lineage stays
+    short; every run stores its own tables.
     """
     from tracklens.plans.loading import load_change_table, load_issue_table
     from tracklens.sources.dumps import workflow_changes
@@ -88,7 +88,3 @@ def status_time_report(spark: SparkSession, tables_dir: str, iv: Interval = QUAR
     stored = store(built, f"{base}/timelines")
     report = timeline.time_in_status(stored, iv)
     return store(report, f"{base}/time_in_status")
-
-
-def keep_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
