@@ -176,3 +176,24 @@ def test_group_rank_is_a_dense_order_per_group(spark):
     overall = sorted((r["rank"], r.v) for r in global_rank(df, "v", ["id"]).collect())
     assert [k for k, _ in overall] == list(range(1, len(rows) + 1))
     assert [v for _, v in overall] == sorted(v for _, _, v in rows)
+
+
+def test_gap_curve_measure_leaves_the_double_range_and_equal_values_stay_in_order(spark):
+    # Made-up averages: equal ones first, then steps of one, more than the measure can double.
+    rows = [(f"d{i:05d}", float(max(0, i - 500))) for i in range(3500)]
+    got = stats.gap_curve(spark.createDataFrame(rows, "who string, v double"), "v", "who").orderBy("position").collect()
+    s, want = 0.0, []
+    for i, (who, v) in enumerate(rows):
+        s += (v - rows[i - 1][1] if i else 0.0) + s
+        want.append((who, i + 1, v, s if s < math.inf else None))
+    assert [(r.who, r.position, r.cum_gap, r.measure) for r in got] == want
+
+
+def test_missing_facet_is_described_like_any_other(spark):
+    rows = [(None, 1.0), (None, 2.0), (None, 4.0), ("a", 5.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r["count"], r.q25, r["median"], r["max"]) for r in stats.describe(df, "v", ("g",)).collect()}
+    assert got == {None: (3, 1.5, 2.0, 4.0), "a": (1, 5.0, 5.0, 5.0), "b": (0, None, None, None)}
+    bins = stats.histogram_width(df, "v", 2.0, by=("g",)).collect()
+    assert sorted((r.g or "", r.bin, r.rows, r.facet_rows) for r in bins) == [
+        ("", 0, 1, 3), ("", 1, 1, 3), ("", 2, 1, 3), ("a", 2, 1, 1)]

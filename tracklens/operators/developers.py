@@ -17,9 +17,6 @@ from tracklens.operators.taxonomy import developer_ids, filter_status_group, map
 from tracklens.operators.tickets import duration_band, duration_stats
 from tracklens.operators.timeline import closed_within, started_within
 
-# Largest status vocabulary the grid builders accept.
-MAX_STATUSES = 10_000
-
 GRID_METRICS = ["unique_issues", "issues", "reassignments", "avg_days", "max_days", "min_days"]
 
 
@@ -58,12 +55,10 @@ def developer_metrics(timelines: DataFrame, issues: DataFrame, iv: Interval, tax
     return out
 
 
-def status_list(statuses: DataFrame) -> list[str]:
-    """The status vocabulary as a list; it is bounded and checked before it reaches the driver."""
-    rows = statuses.select("status").distinct().limit(MAX_STATUSES + 1).collect()
-    if len(rows) > MAX_STATUSES:
-        raise ValueError(f"more than {MAX_STATUSES} statuses")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def _with_every_status(rows: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each row once per status; the vocabulary travels as one row holding an array."""
+    listed = statuses.agg(F.collect_set("status").alias("_statuses"))
+    return rows.join(F.broadcast(listed)).select(*rows.columns, F.explode("_statuses").alias("status"))
 
 
 def _grid_aggregates(segs: DataFrame) -> DataFrame:
@@ -78,15 +73,14 @@ def _grid_aggregates(segs: DataFrame) -> DataFrame:
 
 
 def developer_status_grid(timelines: DataFrame, accounts: DataFrame, iv: Interval,
-                          statuses: list[str]) -> DataFrame:
+                          statuses: DataFrame) -> DataFrame:
     """Every developer against every status over closed segments in ``iv``; null metrics where idle."""
     devs = developer_ids(accounts).select(F.col("user_key").alias("developer")).distinct()
     segs = closed_within(timelines, iv).join(
         devs.withColumnRenamed("developer", "assignee"), "assignee", "left_semi"
     )
     agg = _grid_aggregates(segs)
-    pairs = devs.select("developer", F.explode(F.array(*[F.lit(s) for s in statuses])).alias("status"))
-    return pairs.join(agg, ["developer", "status"], "left").select("developer", "status", *GRID_METRICS)
+    return _with_every_status(devs, statuses).join(agg, ["developer", "status"], "left").select("developer", "status", *GRID_METRICS)
 
 
 def merge_status_groups(grid: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -151,7 +145,7 @@ def compare_developers(grid: DataFrame, average: DataFrame, chosen: str, other:
 
 
 def period_comparison(timelines: DataFrame, accounts: DataFrame, periods: list[Interval],
-                      statuses: list[str], developer: str | None = None) -> DataFrame:
+                      statuses: DataFrame, developer: str | None = None) -> DataFrame:
     """Status by period matrix of average days: the average developer's, or one developer's.
 
     Segments are tagged with their period through a join to the (small)
@@ -170,10 +164,7 @@ def period_comparison(timelines: DataFrame, accounts: DataFrame, periods: list[I
     )
     per_dev = tagged.groupBy("period_start", "assignee", "status").agg(F.avg(F.col("seconds") / 86400.0).alias("d"))
     per_status = per_dev.groupBy("period_start", "status").agg(F.avg("d").alias("avg_days"))
-    cells = table.select(
-        "period_start", F.explode(F.array(*[F.lit(s) for s in statuses])).alias("status")
-    )
-    return cells.join(per_status, ["period_start", "status"], "left").select(
+    return _with_every_status(table.select("period_start"), statuses).join(per_status, ["period_start", "status"], "left").select(
         "status", "period_start", F.coalesce("avg_days", F.lit(0.0)).alias("avg_days")
     )
 

@@ -49,11 +49,9 @@ def split_importance(nodes: DataFrame, feature_names: list[str]) -> DataFrame:
     ).select(F.element_at(names, F.col("feature")).alias("feature"), "splits", "mean_cover", "mean_gain")
 
 
-def collect_trees(nodes: DataFrame, weights: list[float], max_nodes: int = 1_000_000) -> list[dict]:
-    """The model's trees as arrays indexed by node id (bounded by the model size)."""
-    rows = nodes.limit(max_nodes + 1).collect()
-    if len(rows) > max_nodes:
-        raise ValueError(f"model has more than {max_nodes} nodes")
+def collect_trees(nodes: DataFrame, weights: list[float]) -> list[dict]:
+    """The model's trees as arrays indexed by node id; their number and depth are set when fitting."""
+    rows = nodes.collect()
     by_tree: dict[int, list] = {}
     for r in rows:
         by_tree.setdefault(r["treeID"], []).append(r)
@@ -171,8 +169,7 @@ def shap_importance(shap: DataFrame, k: int = 10) -> DataFrame:
     return means.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def background_summary(rows: DataFrame, feature_names: list[str], k: int = 10, seed: int = 42,
-                       max_rounds: int = 50) -> DataFrame:
+def background_summary(rows: DataFrame, feature_names: list[str], k: int = 10, seed: int = 42) -> DataFrame:
     """``k`` k-means centres of the feature vectors, weighted by the rows nearest each.
 
     After the MLlib fit, Lloyd rounds run until the assignment is stable, so each
@@ -201,7 +198,7 @@ def background_summary(rows: DataFrame, feature_names: list[str], k: int = 10, s
         return best
 
     sizes = {}
-    for _ in range(max_rounds):
+    while True:
         assigned = data.withColumn("_c", nearest_expr(centres))
         agg = assigned.groupBy("_c").agg(
             F.count(F.lit(1)).alias("n"),
@@ -214,7 +211,8 @@ def background_summary(rows: DataFrame, feature_names: list[str], k: int = 10, s
             sizes[r["_c"]] = r["n"]
         moved = max(float(np.max(np.abs(a - b))) for a, b in zip(new, centres))
         centres = new
-        if moved == 0.0:
+        # Means differ in their last digits with the order of summation, also when no row changes its centre.
+        if moved <= 1e-9 * max(1.0, *(float(np.max(np.abs(c))) for c in centres)):
             break
     data.unpersist()
     out = [(i, feature_names[j], float(c[j]), int(sizes.get(i, 0))) for i, c in enumerate(centres)

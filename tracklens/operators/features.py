@@ -31,9 +31,6 @@ TYPE_CODES = {
     "Sub-task": 7,
 }
 
-# Largest vocabulary an encoder accepts.
-MAX_VOCABULARY = 100_000
-
 
 def _dev_segments(timelines: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
     return timelines.where(F.col("status").isin(list(statuses)))
@@ -147,12 +144,9 @@ def ordinal_encode(df: DataFrame, col: str, codes: dict[str, int], alias: str) -
     return df.withColumn(alias, value.cast("int"))
 
 
-def vocabulary(df: DataFrame, col: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Sorted distinct non-null values of a column (bounded and checked before collecting)."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"{col} has more than {max_size} distinct values")
-    return sorted(r[0] for r in rows)
+def vocabulary(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null values of a column: the names of the features that a model gets."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def enumerate_values(df: DataFrame, col: str) -> DataFrame:

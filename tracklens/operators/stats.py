@@ -17,10 +17,19 @@ from pyspark.sql.functions import pandas_udf
 
 from tracklens.functions.distributions import normal_cdf, t_quantile
 from tracklens.functions.joins import bounded_broadcast
-from tracklens.functions.ranking import global_rank, group_rank
+from tracklens.functions.ranking import global_rank, running_total
 from tracklens.session import materialize
 
 
+def _beside(rows: DataFrame, facets: DataFrame, by: tuple[str, ...], how: str = "inner") -> DataFrame:
+    """Rows with their facet's values; a null facet is a facet too, and no facet column means one row for all."""
+    if not by:
+        return rows.join(F.broadcast(facets), how=how)
+    facets = facets.withColumnsRenamed({c: f"_facet{i}" for i, c in enumerate(by)})
+    same = [F.col(c).eqNullSafe(F.col(f"_facet{i}")) for i, c in enumerate(by)]
+    return rows.join(bounded_broadcast(facets), same, how).drop(*[f"_facet{i}" for i in range(len(by))])
+
+
 def histogram_width(df: DataFrame, col: str, width: float, origin: float = 0.0, closed: str = "left",
                     by: tuple[str, ...] = (), min_rows: int = 0) -> DataFrame:
     """Fixed-width bins per facet, with the facet's size.
@@ -35,7 +44,7 @@ def histogram_width(df: DataFrame, col: str, width: float, origin: float = 0.0,
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("rows"))
     sizes = binned.groupBy(*by).agg(F.count(F.lit(1)).alias("facet_rows")) if by else binned.agg(
         F.count(F.lit(1)).alias("facet_rows"))
-    out = counts.join(sizes, list(by)) if by else counts.join(F.broadcast(sizes))
+    out = _beside(counts, sizes, by)
     if min_rows:
         out = out.where(F.col("facet_rows") >= min_rows)
     return out.select(*by, "bin", (F.lit(origin) + F.col("bin") * F.lit(width)).alias("bin_start"), "rows",
@@ -55,7 +64,7 @@ def _equal_bins(df: DataFrame, col: str, bins, by: tuple[str, ...]) -> DataFrame
     count = bins(F.col("_min"), F.col("_max")) if callable(bins) else F.lit(bins)
     stats = stats.withColumn("bins", count.cast("int"))
     stats = stats.withColumn("_w", (F.col("_max") - F.col("_min")) / F.col("bins"))
-    joined = vals.join(stats, list(by)) if by else vals.join(F.broadcast(stats))
+    joined = _beside(vals, stats, by)
     raw = F.floor((F.col(col) - F.col("_min")) / F.col("_w")) + 1
     bin_ = F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw, F.col("bins")))
     return joined.withColumn("bin", bin_.cast("int"))
@@ -96,30 +105,30 @@ def exact_quantiles(df: DataFrame, col: str, probs: tuple[float, ...], by: tuple
     """Exact, linearly interpolated percentiles of ``col`` per facet, without gathering a facet's values.
 
     The value at probability ``p`` lies at 0-based position ``(n - 1) * p`` of
-    the sorted values, between the ranks ``floor`` and ``ceil`` of it.  Ranks
-    come from range-cut windows (``group_rank``), so only the two rows around
-    each position reach the final aggregation.  Returns ``by`` and one column
-    ``q0``, ``q1``, ... per probability; facets without values are absent.
+    the sorted values, between the ranks ``floor`` and ``ceil`` of it.  Values
+    are counted first, so a value that fills half of a facet is one row; the
+    running totals of those counts say which value stands at a rank.  Returns
+    ``by`` and one column ``q0``, ``q1``, ... per probability; facets without
+    values are absent.
     """
     g = list(by)
-    vals = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_x"))
-    sizes = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = group_rank(vals, "_x", g, alias="_r")
-    ranked = ranked.join(bounded_broadcast(sizes), g) if g else ranked.join(F.broadcast(sizes))
+    counts = df.where(F.col(col).isNotNull()).groupBy(*g, F.col(col).cast("double").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upto = running_total(counts, F.col("_c"), ["_x"], g, alias="_upto")
+    upto = materialize(upto)
+    placed = _beside(upto, upto.groupBy(*g).agg(F.max("_upto").alias("_n")), by)
+
+    def at(rank: Column) -> Column:
+        """The value that covers a 1-based rank."""
+        return F.max(F.when((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank), F.col("_x")))
+
     pos = [(F.col("_n") - 1) * F.lit(p) for p in probs]
-    lo = [F.floor(e) + 1 for e in pos]
-    hi = [F.ceil(e) + 1 for e in pos]
-    wanted = ranked.where(F.col("_r").isin(*lo, *hi) if len(probs) else F.lit(False))
-    picks = []
-    for i in range(len(probs)):
-        picks += [F.max(F.when(F.col("_r") == lo[i], F.col("_x"))).alias(f"_lo{i}"),
-                  F.max(F.when(F.col("_r") == hi[i], F.col("_x"))).alias(f"_hi{i}")]
-    picked = wanted.groupBy(*g, "_n").agg(*picks)
-    out = []
-    for i, p in enumerate(probs):
-        frac = (F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))
-        out.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}"))
-    return picked.select(*g, *out)
+    ends = [e for i, p in enumerate(pos) for e in (at(F.floor(p) + 1).alias(f"_lo{i}"), at(F.ceil(p) + 1).alias(f"_hi{i}"))]
+    picked = placed.groupBy(*g, "_n").agg(*ends)
+    return picked.select(*g, *[
+        (F.col(f"_lo{i}") + (p - F.floor(p)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+        for i, p in enumerate(pos)
+    ])
 
 
 def describe(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
@@ -133,8 +142,7 @@ def describe(df: DataFrame, col: str, by: tuple[str, ...] = ()) -> DataFrame:
             F.max(x).alias("max")]
     moments = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     quarts = exact_quantiles(df, col, (0.25, 0.5, 0.75), by)
-    joined = moments.join(quarts, list(by), "left") if by else moments.join(F.broadcast(quarts), how="left")
-    return joined.select(*by, "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
+    return _beside(moments, quarts, by, "left").select(*by, "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
                          F.col("q2").alias("q75"), "max")
 
 
@@ -172,40 +180,43 @@ def mean_confidence_interval(df: DataFrame, col: str, confidence: float = 0.95,
                       (F.col("mean") + F.col("half_width")).alias("upper"))
 
 
-def gap_curve(df: DataFrame, col: str, who: str, max_rows: int = 100_000) -> DataFrame:
+# The measure at least doubles with every row after the first gap.  The smallest gap that a double can hold is
+# 2**-1074 and the largest double is below 2**1024, so it has left the range before this many rows.
+DOUBLINGS = 1074 + 1024 + 2
+
+
+def gap_curve(df: DataFrame, col: str, who: str) -> DataFrame:
     """Sorted values with the gap to the previous one, its running sum and the doubling running measure.
 
-    The measure follows ``d_i = gap_i + S_(i-1)``, ``S_i = S_(i-1) + d_i`` and
-    is null once it leaves the double range.  The input is one row per
-    developer (bounded by the account table), so the sequence is folded as one
-    bounded array; larger inputs are refused.
+    The measure follows ``d_i = gap_i + S_(i-1)``, ``S_i = S_(i-1) + d_i``.  It
+    is 0 up to the first gap and null once it leaves the double range, which
+    takes at most ``DOUBLINGS`` rows; only those are folded in order.  Rows
+    without a value are left out.
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"gap_curve folds at most {max_rows} rows")
-    ordered = df.where(F.col(col).isNotNull()).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(col).cast("double").alias("v"), F.col(who).alias("w")))).alias("a")
-    )
-    steps = F.aggregate(
+    vals = df.where(F.col(col).isNotNull()).select(who, F.col(col).cast("double").alias("value"))
+    ranked = materialize(global_rank(vals, "value", [who], alias="position"))
+    before = ranked.select((F.col("position") + 1).alias("position"), F.col("value").alias("_before"))
+    gaps = materialize(ranked.join(before, "position", "left").withColumn(
+        "gap", F.coalesce(F.col("value") - F.col("_before"), F.lit(0.0))))
+    ends = gaps.agg(F.min("value").alias("_least"), F.min(F.when(F.col("gap") > 0, F.col("position"))).alias("_first"))
+    placed = gaps.join(F.broadcast(ends))
+    growing = placed.where(F.col("position").between(F.col("_first"), F.col("_first") + DOUBLINGS)).agg(
+        F.sort_array(F.collect_list(F.struct("position", "gap"))).alias("a"))
+    sums = F.aggregate(
         "a",
-        F.struct(F.lit(None).cast("double").alias("prev"), F.lit(0.0).alias("cum"), F.lit(0.0).alias("s"),
-                 F.array().cast("array<struct<v:double,w:string,gap:double,cum:double,s:double>>").alias("out")),
-        lambda acc, e: _gap_step(acc, e),
-    )
-    rows = ordered.select(F.posexplode(steps["out"]).alias("pos", "r"))
-    measure = F.when(F.abs(F.col("r.s")) < F.lit(float("inf")), F.col("r.s"))
-    return rows.select(
-        F.col("r.w").alias(who), (F.col("pos") + 1).cast("bigint").alias("position"), F.col("r.v").alias("value"),
-        F.col("r.gap").alias("gap"), F.col("r.cum").alias("cum_gap"), measure.alias("measure"),
+        F.struct(F.lit(0.0).alias("s"), F.array().cast("array<struct<position:bigint,s:double>>").alias("out")),
+        _doubled,
     )
+    measures = growing.select(F.inline(sums["out"])).select("position", F.col("s").alias("_s"))
+    measure = F.when(F.col("_first").isNull() | (F.col("position") < F.col("_first")), F.lit(0.0)).when(
+        F.col("_s") < F.lit(float("inf")), F.col("_s"))
+    return placed.join(F.broadcast(measures), "position", "left").select(
+        who, "position", "value", "gap", (F.col("value") - F.col("_least")).alias("cum_gap"), measure.alias("measure"))
 
 
-def _gap_step(acc: Column, e: Column) -> Column:
-    gap = F.when(acc["prev"].isNull(), F.lit(0.0)).otherwise(e["v"] - acc["prev"])
-    cum = acc["cum"] + gap
-    s = acc["s"] + (gap + acc["s"])
-    item = F.struct(e["v"].alias("v"), e["w"].alias("w"), gap.alias("gap"), cum.alias("cum"), s.alias("s"))
-    return F.struct(e["v"].alias("prev"), cum.alias("cum"), s.alias("s"), F.array_append(acc["out"], item).alias("out"))
+def _doubled(acc: Column, e: Column) -> Column:
+    s = acc["s"] + (e["gap"] + acc["s"])
+    return F.struct(s.alias("s"), F.array_append(acc["out"], F.struct(e["position"].alias("position"), s.alias("s"))).alias("out"))
 
 
 def pareto_fit(df: DataFrame, col: str) -> DataFrame:

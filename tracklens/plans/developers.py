@@ -28,7 +28,7 @@ def dev_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _grid(t: Tracker, iv: Interval = QUARTER) -> DataFrame:
     built = materialize(t.timelines(IV_TO))
-    statuses = developers.status_list(timeline.distinct_statuses(built))
+    statuses = timeline.distinct_statuses(built)
     return developers.developer_status_grid(built, t.accounts, iv, statuses)
 
 
@@ -67,7 +67,7 @@ def quarter_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status by quarter-of-2019 matrix of the average developer's average days."""
     t = Tracker(spark, tables_dir)
     built = materialize(t.timelines(IV_TO))
-    statuses = developers.status_list(timeline.distinct_statuses(built))
+    statuses = timeline.distinct_statuses(built)
     return developers.period_comparison(built, t.accounts, quarters(2019), statuses)
 
 
@@ -101,7 +101,7 @@ def developer_quarter_report(spark: SparkSession, tables_dir: str, iv: Interval
     t = Tracker(spark, tables_dir)
     base = job_dir(spark, "developer_quarter_report")
     stored = store(t.timelines(iv.end), f"{base}/timelines")
-    statuses = developers.status_list(timeline.distinct_statuses(stored))
+    statuses = timeline.distinct_statuses(stored)
     grid = developers.developer_status_grid(stored, t.accounts, iv, statuses)
     merged = developers.merge_status_groups(grid, t.taxonomy)
     report = developers.group_report(merged, taxonomy.developer_ids(t.accounts))

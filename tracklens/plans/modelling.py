@@ -29,7 +29,7 @@ def ticket_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def developer_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Developer-model training rows: issue, active developer and label with that developer's activity."""
     t = Tracker(spark, tables_dir)
-    return features.developer_features(t.issues, t.timelines(IV_TO), t.accounts, t.comments, t.changes_unordered)
+    return features.developer_features(t.issues, t.timelines(IV_TO), t.accounts, t.comments, t.touches())
 
 
 def cleaned_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

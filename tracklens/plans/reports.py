@@ -64,30 +64,30 @@ def inverted_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent status transitions of the quarter."""
     t = Tracker(spark, tables_dir)
-    return activity.transition_frequency(t.changes_unordered, None, QUARTER)
+    return activity.transition_frequency(t.change_rows(QUARTER, ("status",)), None, QUARTER)
 
 
 def weekly_transition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status transitions per week, issue type and transition over the second half of 2019."""
     t = Tracker(spark, tables_dir)
-    return activity.weekly_transitions(t.changes_unordered, t.issues, HALF_YEAR)
+    return activity.weekly_transitions(t.change_rows(HALF_YEAR, ("status",)), t.issues, HALF_YEAR)
 
 
 def top_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly counts of the quarter's five busiest transitions, plus all transitions."""
     t = Tracker(spark, tables_dir)
-    return activity.top_weekly_series(activity.status_transitions(t.changes_unordered, QUARTER), k=5)
+    return activity.top_weekly_series(activity.status_transitions(t.change_rows(QUARTER, ("status",)), QUARTER), k=5)
 
 
 def active_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of issues with any change in the quarter."""
-    return activity.active_ticket_keys(Tracker(spark, tables_dir).changes_unordered, QUARTER)
+    return activity.active_ticket_keys(Tracker(spark, tables_dir).touches(QUARTER), QUARTER)
 
 
 def active_issue_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, type, priority, status and creation time of issues changed in the quarter."""
     t = Tracker(spark, tables_dir)
-    return activity.active_tickets(t.issues, t.changes_unordered, QUARTER)
+    return activity.active_tickets(t.issues, t.touches(QUARTER), QUARTER)
 
 
 def issue_work_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +103,12 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_field_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes per (author, field) in the quarter."""
-    return activity.activity_matrix(Tracker(spark, tables_dir).changes_unordered, QUARTER)
+    return activity.activity_matrix(Tracker(spark, tables_dir).touches(QUARTER), QUARTER)
 
 
 def field_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field, the distribution of per-author change counts in the quarter."""
-    return activity.activity_profile(activity.activity_matrix(Tracker(spark, tables_dir).changes_unordered, QUARTER))
+    return activity.activity_profile(activity.activity_matrix(Tracker(spark, tables_dir).touches(QUARTER), QUARTER))
 
 
 # --------------------------------------------------------------------------- ticket reports
@@ -127,14 +127,14 @@ def quarter_unresolved_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarter_ticket_status_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (issue, status) time for issues changed and resolved in the quarter, within the 10-day band."""
     t = Tracker(spark, tables_dir)
-    return tickets.ticket_status_metrics(t.timelines(IV_TO), t.issues, t.changes_unordered, QUARTER, t.taxonomy)
+    return tickets.ticket_status_metrics(t.timelines(IV_TO), t.issues, t.touches(QUARTER), QUARTER, t.taxonomy)
 
 
 def quarter_tickets_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticket metrics split by status, one stored folder per status, empty statuses included."""
     t = Tracker(spark, tables_dir)
     built = materialize(t.timelines(IV_TO))
-    metrics = tickets.ticket_status_metrics(built, t.issues, t.changes_unordered, QUARTER, t.taxonomy)
+    metrics = tickets.ticket_status_metrics(built, t.issues, t.touches(QUARTER), QUARTER, t.taxonomy)
     split = tickets.tickets_by_status(metrics, timeline.distinct_statuses(built))
     return store(split, f"{job_dir(spark, 'tickets_by_status')}/tickets", ["status"])
 
@@ -142,13 +142,13 @@ def quarter_tickets_by_status(spark: SparkSession, tables_dir: str) -> DataFrame
 def project_resolved_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per resolved PRJ issue of the main types: hashed key, activity and time to resolve."""
     t = Tracker(spark, tables_dir)
-    return tickets.resolved_overview(t.issues, t.changes_unordered, t.comments)
+    return tickets.resolved_overview(t.issues, t.touches(), t.comments)
 
 
 def project_unresolved_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per open PRJ issue of the main types: hashed key, activity and age at the cut-off."""
     t = Tracker(spark, tables_dir)
-    return tickets.unresolved_overview(t.issues, t.changes_unordered, t.comments, AS_OF)
+    return tickets.unresolved_overview(t.issues, t.touches(), t.comments, AS_OF)
 
 
 def project_resolution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def segment_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_days_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adaptive histogram of per-ticket average days per status (capped at 30)."""
     t = Tracker(spark, tables_dir)
-    metrics = tickets.ticket_status_metrics(t.timelines(IV_TO), t.issues, t.changes_unordered, QUARTER, t.taxonomy)
+    metrics = tickets.ticket_status_metrics(t.timelines(IV_TO), t.issues, t.touches(QUARTER), QUARTER, t.taxonomy)
     return stats.histogram_adaptive(metrics.select("status", "avg_days"), "avg_days", by=("status",))
 
 

@@ -55,10 +55,12 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+    """Compute ``df`` once into a new Parquet table in the shared folder, and return that table.
 
     Used where one intermediate feeds several branches of a plan, which would
-    otherwise each recompute it from the raw dumps.
+    otherwise each recompute it from the raw dumps.  Each branch reads only the
+    columns that it needs.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,11 +9,13 @@ a record repeated many times never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracklens.functions.times import access_time, plain_date, utc_time
+from tracklens.functions.times import Interval, access_time, plain_date, utc_time
 
 _NAME = T.StructType([T.StructField("name", T.StringType())])
 _KEY = T.StructType([T.StructField("key", T.StringType())])
@@ -328,6 +330,34 @@ def workflow_changes(raw: DataFrame, fields: tuple[str, ...] = ("status", "assig
     return _flatten_items(histories)
 
 
+def change_rows(raw: DataFrame, iv: Interval | None = None, fields: tuple[str, ...] | None = None,
+                texts: bool = True) -> DataFrame:
+    """Unique change rows with a time in ``iv`` and of the given fields (none: all).
+
+    Times are text with an offset of less than a day, so comparing the text
+    with the dates a day outside the interval drops no row of it; that filter
+    reaches the scan, and copies of a history share its time.  Without
+    ``texts`` the old and new values are null and never leave the scan.
+    """
+    near = raw
+    if iv is not None:
+        first = (iv.start - dt.timedelta(days=1)).date().isoformat()
+        last = (iv.end + dt.timedelta(days=2)).date().isoformat()
+        near = raw.where((F.col("created") >= first) & (F.col("created") < last))
+
+    def slim(x: Column) -> Column:
+        values = {v: x[v] if texts else F.lit(None).cast("string") for v in ("from", "fromString", "to", "toString")}
+        return F.struct(x["field"].alias("field"), *[c.alias(v) for v, c in values.items()])
+
+    items = F.transform("items", lambda x, i: F.struct(i.alias("item_pos"), slim(x).alias("item")))
+    if fields is not None:
+        wanted = F.array(*[F.lit(f) for f in fields])
+        near = near.where(F.exists("items", lambda x: F.array_contains(wanted, x["field"])))
+        items = F.filter(items, lambda s: F.array_contains(wanted, s["item"]["field"]))
+    rows = _flatten_items(unique_histories(near, items))
+    return rows.where(iv.contains("changed_at")) if iv is not None else rows
+
+
 def normalise_comments(raw: DataFrame) -> DataFrame:
     """One row per comment id (latest scrape) with UTC created and updated times."""
     flat = raw.select(

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.functions.times import local_clock
+from tracklens.functions.times import Interval, local_clock
 from tracklens.session import read_table
 from tracklens.sources import dumps
 
@@ -51,10 +51,13 @@ class Tracker:
     def changes(self) -> DataFrame:
         return dumps.normalise_changes(self.raw("change_events"))
 
-    @cached_property
-    def changes_unordered(self) -> DataFrame:
-        """Unique change rows without the per-issue sequence (no window, no extra shuffle)."""
-        return dumps.normalise_changes(self.raw("change_events"), with_seq=False)
+    def change_rows(self, iv: Interval | None = None, fields: tuple[str, ...] | None = None) -> DataFrame:
+        """Unique change rows with a time in ``iv`` and of the given fields (none: all)."""
+        return dumps.change_rows(self.raw("change_events"), iv, fields)
+
+    def touches(self, iv: Interval | None = None) -> DataFrame:
+        """Who changed which field of which issue when, without the old and new values."""
+        return dumps.change_rows(self.raw("change_events"), iv, texts=False)
 
     @cached_property
     def workflow_changes(self) -> DataFrame:
