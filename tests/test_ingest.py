@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tracklens.functions.times import Interval
 from tracklens.plans import loading, modelling
 from tracklens.plans.modelling import read_csv, write_csv
 from tracklens.sources import dumps
@@ -72,3 +73,28 @@ def test_core_path_plan_has_no_python_and_only_partitioned_windows(spark, sf001)
     assert windows
     for line in windows:
         assert "], [issue_key" in line, line
+
+
+def test_interval_filter_and_needed_fields_reach_the_scan(spark, sf001):
+    iv = Interval.of("2019-10-01", "2020-01-01")
+    t = Tracker(spark, sf001)
+    keep = ["history_id", "item_pos", "issue_key", "author", "changed_at", "field", "from_string", "to_string"]
+    want = t.changes.where(iv.contains("changed_at")).select(*keep)
+    assert _multiset(t.change_rows(iv).select(*keep)) == _multiset(want)
+    assert _multiset(t.touches(iv).select(*keep[:6])) == _multiset(want.select(*keep[:6]))
+    plan = t.touches(iv).groupBy("author", "field").count()._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created,2019-09-30)" in plan and "LessThan(created,2020-01-03)" in plan
+    assert "toString:string" not in plan
+
+
+def test_changes_near_the_interval_end_are_found_whatever_their_offset(spark):
+    # Made-up change entries: the same instant written with offsets to both sides of the date line.
+    times = ["2019-10-01T13:59:00.000+1400", "2019-09-30T12:00:00.000-1200", "2020-01-01T13:59:59.000+1400",
+             "2019-12-31T12:00:00.000-1200"]
+    rows = [(str(i), "PRJ-1", str(i), None, at, [("status", "1", "Open", "2", "Done")], "2020-01-04 10:00:00")
+            for i, at in enumerate(times)]
+    raw = spark.createDataFrame(rows, "issue_id string, issue_key string, history_id string, author struct<key:string>, "
+                                "created string, items array<struct<field:string,from:string,fromString:string,"
+                                "to:string,toString:string>>, api_date_accessed string")
+    got = dumps.change_rows(raw, Interval.of("2019-10-01", "2020-01-01"))
+    assert sorted(r.history_id for r in got.collect()) == ["1", "2"]

@@ -197,3 +197,16 @@ def test_missing_facet_is_described_like_any_other(spark):
     bins = stats.histogram_width(df, "v", 2.0, by=("g",)).collect()
     assert sorted((r.g or "", r.bin, r.rows, r.facet_rows) for r in bins) == [
         ("", 0, 1, 3), ("", 1, 1, 3), ("", 2, 1, 3), ("a", 2, 1, 1)]
+
+
+@pytest.mark.parametrize("density,law", [
+    (stats.pareto_density(1.5, 2.0), lambda x: 1.5 * 2.0**1.5 / x**2.5 if x >= 2 else 0.0),
+    (stats.exponential_density(4.0), lambda x: math.exp(-x / 4) / 4),
+    (stats.lognormal_density(1.0, 0.5), lambda x: math.exp(-((math.log(x) - 1) ** 2) / 0.5) / x),
+])
+def test_density_is_scaled_to_the_tallest_bin(spark, density, law):
+    df = spark.createDataFrame([(1.0,), (1.5,), (2.5,), (2.6,), (2.7,), (9.0,)], "v double")
+    got = stats.density_overlay(df, "v", density, bins=8).orderBy("bin").collect()
+    assert [r.rows for r in got] == [2, 3, 0, 0, 0, 0, 0, 1]
+    want = [law(i + 1.5) for i in range(8)]
+    assert np.allclose([r.curve for r in got], [3 * w / max(want) for w in want])

@@ -76,28 +76,27 @@ def weekly_transitions(changes: DataFrame, issues: DataFrame, iv: Interval) -> D
 
 
 def top_weekly_series(weekly: DataFrame, k: int = 5, include: list[str] | None = None,
-                      exclude: list[str] | None = None) -> DataFrame:
-    """Weekly counts of the ``k`` transitions with the largest totals, plus an ``ALL`` series.
+                      exclude: list[str] | None = None, dim: str = "transition") -> DataFrame:
+    """Weekly counts of the ``k`` values of ``dim`` with the largest totals, plus an ``ALL`` series.
 
-    ``weekly`` has one row per status change with ``year``, ``week`` and
-    ``transition`` (``status_transitions``).  Totals per transition are few
-    (bounded by the status vocabulary squared), so the top ``k`` are joined back
-    by broadcast.
+    ``weekly`` has one row per status change with ``year``, ``week`` and the
+    column ``dim``: its ``transition`` (``status_transitions``), or an attribute
+    of its issue.  The top ``k`` are joined back by broadcast.
     """
     rows = weekly
     if include:
-        rows = rows.where(F.col("transition").isin(include))
+        rows = rows.where(F.col(dim).isin(include))
     if exclude:
-        rows = rows.where(~F.col("transition").isin(exclude))
-    per_week = rows.groupBy("transition", "year", "week").agg(F.count(F.lit(1)).alias("transitions"))
-    totals = per_week.groupBy("transition").agg(F.sum("transitions").alias("series_total"))
+        rows = rows.where(~F.col(dim).isin(exclude))
+    per_week = rows.groupBy(dim, "year", "week").agg(F.count(F.lit(1)).alias("transitions"))
+    totals = per_week.groupBy(dim).agg(F.sum("transitions").alias("series_total"))
     top = (
-        totals.where(F.col("transition").isNotNull())
-        .orderBy(F.col("series_total").desc(), F.col("transition").asc())
+        totals.where(F.col(dim).isNotNull())
+        .orderBy(F.col("series_total").desc(), F.col(dim).asc())
         .limit(k)
     )
-    chosen = per_week.join(F.broadcast(top), "transition").select(
-        F.col("transition").alias("series"), "year", "week", "transitions", "series_total"
+    chosen = per_week.join(F.broadcast(top), dim).select(
+        F.col(dim).alias("series"), "year", "week", "transitions", "series_total"
     )
     everything = weekly.groupBy("year", "week").agg(F.count(F.lit(1)).alias("transitions"))
     grand = weekly.agg(F.count(F.lit(1)).alias("series_total"))

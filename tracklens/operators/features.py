@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklens.functions.joins import bounded_broadcast
+from tracklens.functions.ranking import group_rank
 from tracklens.session import materialize
 
 # Statuses counted as development work for the training rows.
@@ -317,11 +318,12 @@ def stratified_split(df: DataFrame, label: str, keys: list[str], test: float = 0
     """Per class of ``label`` with ``n`` rows, exactly ``round(test * n)`` rows go to test.
 
     Rows are ordered within their class by a hash of (seed, keys, class), so
-    the choice does not depend on row order or partitioning.
+    the choice does not depend on row order or partitioning, and a class with
+    most of the rows is ranked by many tasks.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col(label))
-    w = Window.partitionBy(label).orderBy(h, *[F.col(k) for k in keys])
-    n = F.count(F.lit(1)).over(Window.partitionBy(label))
-    ranked = df.withColumns({"_r": F.row_number().over(w), "_n": n})
-    quota = F.round(F.col("_n") * test, 0)
-    return ranked.withColumn("split", F.when(F.col("_r") <= quota, "test").otherwise("train")).drop("_r", "_n")
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col(label)))
+    ranked = materialize(group_rank(hashed, "_h", [label], keys, alias="_r"))
+    sizes = ranked.groupBy(F.col(label).alias("_class")).agg(F.round(F.count(F.lit(1)) * test, 0).alias("_quota"))
+    placed = ranked.join(bounded_broadcast(sizes), F.col(label).eqNullSafe(F.col("_class")))
+    return placed.withColumn("split", F.when(F.col("_r") <= F.col("_quota"), "test").otherwise("train")).select(
+        *df.columns, "split")

@@ -21,7 +21,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, GBTRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -55,17 +55,24 @@ def indicator_columns(vocab: dict[str, list[str]]) -> list[tuple[str, str, Colum
     return out
 
 
+def _indicators(array_col: str, values: list[str]) -> Column:
+    """For each of ``values``, 1 if the array column holds it, else 0."""
+    return F.transform(F.lit(values), lambda v: F.array_contains(array_col, v).cast("double"))
+
+
 def design(df: DataFrame, base: list[str], vocab: dict[str, list[str]], fill: float) -> tuple[DataFrame, list[str]]:
-    """Add numeric feature columns (nulls as ``fill``) and a ``features`` vector; return the feature names."""
-    inds = indicator_columns(vocab)
-    cols = {c: F.coalesce(F.col(c).cast("double"), F.lit(fill)) for c in base}
-    cols.update({name: expr for name, _, expr in inds})
-    names = list(base) + [name for name, _, _ in inds]
-    out = df.withColumns({f"_f_{n}": e for n, e in cols.items()})
-    assembler = VectorAssembler(inputCols=[f"_f_{n}" for n in names], outputCol="features", handleInvalid="keep")
-    out = assembler.transform(out).drop(*[f"_f_{n}" for n in names])
-    feature_names = list(base) + [fname for _, fname, _ in inds]
-    return out, feature_names
+    """Add a ``features`` vector of numeric columns (nulls as ``fill``) and 0/1 indicators; return the feature names.
+
+    The indicators of one array column are a single expression over its
+    vocabulary, so the plan does not gain a column per value.
+    """
+    parts = [F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(fill)) for c in base])]
+    names = list(base)
+    for array_col, values in vocab.items():
+        if values:
+            parts.append(_indicators(array_col, values))
+            names += [f"{array_col.replace('_on', '')}={v}" for v in values]
+    return df.withColumn("features", array_to_vector(F.concat(*parts))), names
 
 
 # --------------------------------------------------------------------------- regression

@@ -30,7 +30,7 @@ def _sq_dist(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)
 
 
-def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32, rounds: int = 8) -> DataFrame:
+def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32) -> DataFrame:
     """Majority class of the ``k`` nearest training rows for every test row.
 
     ``train`` and ``test`` have ``key``, ``label`` (int) and ``x`` (array of
@@ -78,7 +78,7 @@ def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32, ro
     bounds = None
     pending = probes
     width = 1
-    for _ in range(rounds):
+    while True:
         full = width >= last_bucket
         near = pending.withColumn("_nb", buckets(F.col("_c") - width, F.col("_c") + width))
         cand = near.join(train_b, near["_nb"] == train_b["_b"]).withColumn("_d", _sq_dist("x", "t_x"))
@@ -92,8 +92,6 @@ def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32, ro
         if full or pending.limit(1).count() == 0:
             break
         width *= 4
-    if pending.limit(1).count():
-        bounds = bounds.unionByName(pending.select("key", "label", F.lit(float("inf")).alias("_bound")))
 
     # 3. Exact candidates: every bucket meeting [u - r, u + r], one extra on each side for rounding.
     windowed = probes.join(bounds, ["key", "label"])

@@ -9,6 +9,9 @@ exact percentile needs them.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -261,10 +264,29 @@ def exponential_qq(df: DataFrame, col: str, key: str) -> DataFrame:
     return pts.join(F.broadcast(fit)).select("rank", key, "value", "quantile", "slope", "intercept", "r")
 
 
-def density_overlay(df: DataFrame, col: str, shape: float | None, scale: float | None, bins: int = 100) -> DataFrame:
-    """A histogram of ``bins`` equal bins (empty bins as 0) beside a Pareto density scaled to the tallest bin.
+Density = Callable[[Column], Column]
+
+
+def pareto_density(shape: float, scale: float) -> Density:
+    """``a * xm^a / x^(a+1)``, 0 below ``xm``."""
+    return lambda x: F.when(x < scale, F.lit(0.0)).otherwise(F.lit(shape * scale**shape) / F.pow(x, F.lit(shape + 1)))
+
+
+def exponential_density(mean: float) -> Density:
+    """``exp(-x / mean) / mean``, 0 below zero."""
+    return lambda x: F.when(x < 0, F.lit(0.0)).otherwise(F.exp(-x / F.lit(mean)) / F.lit(mean))
 
-    The curve is ``a * xm^a / x^(a+1)`` at each bin centre (0 below ``xm``).
+
+def lognormal_density(mu: float, sigma: float) -> Density:
+    """The density of a value whose logarithm is normal, 0 up to zero."""
+    return lambda x: F.when(x <= 0, F.lit(0.0)).otherwise(
+        F.exp(-F.pow((F.log(x) - mu) / sigma, F.lit(2.0)) / 2) / (x * (sigma * math.sqrt(2 * math.pi))))
+
+
+def density_overlay(df: DataFrame, col: str, density: Density | None, bins: int = 100) -> DataFrame:
+    """A histogram of ``bins`` equal bins (empty bins as 0) beside a density scaled to the tallest bin.
+
+    The density is taken at each bin's centre; without one the curve is null.
     """
     hist = histogram_bins(df, col, bins)
     spark = df.sparkSession
@@ -274,13 +296,9 @@ def density_overlay(df: DataFrame, col: str, shape: float | None, scale: float |
     full = grid.crossJoin(F.broadcast(bounds)).join(hist.select("bin", "rows"), "bin", "left")
     full = full.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("bigint"))
     full = full.select("bin", *_bin_bounds(), "rows")
-    if shape is None or scale is None or scale <= 0:
+    if density is None:
         return full.withColumn("curve", F.lit(None).cast("double"))
-    centre = (F.col("lower") + F.col("upper")) / 2
-    dens = F.when(centre < scale, F.lit(0.0)).otherwise(
-        F.lit(shape) * F.pow(F.lit(scale), F.lit(shape)) / F.pow(centre, F.lit(shape + 1))
-    )
-    with_d = full.withColumn("_d", dens)
+    with_d = full.withColumn("_d", density((F.col("lower") + F.col("upper")) / 2))
     peak = with_d.agg(F.max("_d").alias("_pd"), F.max("rows").alias("_pr"))
     return with_d.join(F.broadcast(peak)).select(
         "bin", "lower", "upper", "rows",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklens.functions.times import Interval
 from tracklens.operators import activity, taxonomy, tickets, timeline
@@ -79,6 +80,14 @@ def top_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.top_weekly_series(activity.status_transitions(t.change_rows(QUARTER, ("status",)), QUARTER), k=5)
 
 
+def weekly_type_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly status changes of the quarter's five busiest issue types, plus all types."""
+    t = Tracker(spark, tables_dir)
+    moves = activity.status_transitions(t.change_rows(QUARTER, ("status",)), QUARTER)
+    types = t.issues.select(F.col("key").alias("issue_key"), "issue_type")
+    return activity.top_weekly_series(moves.join(types, "issue_key"), k=5, dim="issue_type")
+
+
 def active_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of issues with any change in the quarter."""
     return activity.active_ticket_keys(Tracker(spark, tables_dir).touches(QUARTER), QUARTER)
@@ -101,6 +110,12 @@ def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.authored_activity(Tracker(spark, tables_dir).changes, QUARTER)
 
 
+def author_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the quarter with a known author, one row each, so that a busy account is no single row."""
+    rows = activity.authored_changes(Tracker(spark, tables_dir).change_rows(QUARTER), QUARTER)
+    return rows.select("author", "changed_at", "issue_key", "history_id", "item_pos", "field", "from_string", "to_string")
+
+
 def author_field_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes per (author, field) in the quarter."""
     return activity.activity_matrix(Tracker(spark, tables_dir).touches(QUARTER), QUARTER)

@@ -96,4 +96,5 @@ def ticket_density_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 100-bin histogram of ticket hours beside the fitted Pareto density."""
     values = ticket_hours(spark, tables_dir)
     fit = stats.pareto_fit(values, "hours").first()
-    return stats.density_overlay(values, "hours", fit["shape"], fit["scale"], bins=100)
+    known = fit["shape"] is not None and fit["scale"] is not None
+    return stats.density_overlay(values, "hours", stats.pareto_density(fit["shape"], fit["scale"]) if known else None)

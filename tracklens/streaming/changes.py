@@ -1,8 +1,8 @@
 """Continuous ingest of change history with Structured Streaming.
 
 Landed change-history files are read as a file stream with an explicit schema.
-Histories are deduplicated by id across the whole stream (state kept in the
-checkpoint, so a repeat is dropped however late it arrives), unnested into one
+Histories are deduplicated by id across the whole stream (state kept on disk and
+in the checkpoint, so a repeat is dropped however late it arrives), unnested into one
 row per changed field, and appended to a Parquet table partitioned by year and
 month.  The file sink and the checkpoint together make each micro-batch
 exactly-once: stopping and restarting at any point neither loses nor doubles
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from tracklens.functions.times import utc_time
 from tracklens.sources.dumps import CHANGE_SCHEMA
 
+# Every history id seen stays in the state, so it is kept in RocksDB and not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STREAM_COLUMNS = ["history_id", "item_pos", "issue_id", "issue_key", "author", "changed_at", "year", "month",
                   "field", "from_value", "from_string", "to_value", "to_string"]
 
@@ -60,14 +64,22 @@ def run_change_ingest(spark: SparkSession, source: str, target: str, checkpoint:
     ``target`` current; its progress lives in ``checkpoint``.
     """
     stream = normalise_stream(change_stream(spark, source, fmt, max_files, name_filter))
-    query = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("year", "month")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(target)
-    )
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = (
+            stream.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .partitionBy("year", "month")
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(target)
+        )
+    finally:  # a started query keeps the settings it was started with
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
