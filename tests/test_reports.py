@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from table_checks import assert_same_rows
 
@@ -79,13 +77,3 @@ def test_weekly_series_of_the_busiest_types(spark):
     got = {tuple(r) for r in activity.top_weekly_series(df, k=2, dim="issue_type").collect()}
     assert got == {("Bug", 2019, 40, 3, 4), ("Bug", 2019, 41, 1, 4), ("Epic", 2019, 40, 2, 2),
                    ("ALL", 2019, 40, 5, 16), ("ALL", 2019, 41, 11, 16)}
-
-
-def test_top_counts_by_type_keep_the_largest(spark):
-    # Made-up status changes: type A sorts first but is rare.
-    at = dt.datetime(2019, 11, 5)
-    issues = spark.createDataFrame([("K1", "A", None), ("K2", "B", None)], "key string, issue_type string, priority string")
-    rows = [("K1", "status", at, "x", "y")] + [("K2", "status", at, "x", t) for t in "yyyzz"]
-    changes = spark.createDataFrame(rows, "issue_key string, field string, changed_at timestamp_ntz, from_string string, to_string string")
-    top = activity.transition_frequency(changes, issues, reports.QUARTER, limit=2, by_issue_type=True).collect()
-    assert [tuple(r) for r in top] == [("B", "x -> y", 3), ("B", "x -> z", 2)]

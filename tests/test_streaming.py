@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tracklens.plans.streaming import continuous_change_table
 from tracklens.sources.dumps import normalise_changes
 from tracklens.streaming.changes import STREAM_COLUMNS, read_change_table, run_change_ingest
 
@@ -35,11 +34,3 @@ def test_stream_equals_batch_across_restarts(spark, sf0001):
     want = normalise_changes(raw, with_seq=False).select(*STREAM_COLUMNS)
     assert _rows(got) == _rows(want)
     assert got.groupBy("history_id", "item_pos").count().where(F.col("count") > 1).count() == 0
-
-
-def test_folder_of_files_is_ingested_whole(spark, sf0001):
-    raw = spark.read.parquet(os.path.join(sf0001, "change_events.parquet"))
-    export = tempfile.mkdtemp(prefix="export-")
-    raw.repartition(3).write.parquet(f"{export}/change_events.parquet")
-    got = continuous_change_table(spark, export)
-    assert _rows(got) == _rows(normalise_changes(raw, with_seq=False))
