@@ -169,26 +169,36 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` with every passage of a test item removed from ``text``; all else stays as it is."""
-    out = docs
-    for phrases in _item_passes(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(phrases)
+    """``docs`` with every passage of a test item removed from ``text``; all else stays as it is.
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+    All items are searched in the unchanged texts, and the last pass cuts what any pass found.
+    """
+    passes = [docs.sparkSession.sparkContext.broadcast(phrases) for phrases in _item_passes(benchmark, window)]
+    out = docs.withColumn("__spans", F.expr("cast(array() as array<struct<start:long,end:long>>)"))
+    for nth, shared in enumerate(passes, 1):
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, last=nth == len(passes)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                at = batch.schema.get_field_index("text")
-                column, changed = batch.column(at), {}
-                for block in text_blocks(column, SHARD_BYTES):
-                    for row, (spans, _) in find_passages(block, shared.value)[1].items():
-                        changed[block.first + row] = _without(block.text(row), spans)
-                if changed:
-                    texts = column.to_pylist()
-                    for row, text in changed.items():
-                        texts[row] = text
-                    column = pa.array(texts, column.type)
-                yield pa.RecordBatch.from_arrays([column if i == at else c for i, c in enumerate(batch.columns)], schema=batch.schema)
-
-        out = out.mapInArrow(run, out.schema)
+                columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
+                kind, spans = columns["__spans"].type, columns.pop("__spans").to_pylist()
+                texts = None
+                for block in text_blocks(columns["text"], SHARD_BYTES):
+                    found = find_passages(block, shared.value)[1]
+                    for row in range(block.rows):
+                        own = [(s["start"], s["end"]) for s in spans[block.first + row]]
+                        if row in found:
+                            own = _merged(*np.array([*own, *found[row][0]]).T)
+                            spans[block.first + row] = [{"start": a, "end": b} for a, b in own]
+                        if last and own:
+                            texts = texts or columns["text"].to_pylist()
+                            texts[block.first + row] = _without(block.text(row), own)
+                if texts:
+                    columns["text"] = pa.array(texts, columns["text"].type)
+                if not last:
+                    columns["__spans"] = pa.array(spans, kind)
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+        out = out.mapInArrow(run, docs.schema if nth == len(passes) else out.schema)
     return out
 
 
