@@ -1,13 +1,16 @@
 """Quality rules: counts over a text's words and lines, and a perplexity band for its language.
 
 The n-gram counts of all documents are summed by Spark; one smoothed model is
-fitted per language.  A document is rejected if its perplexity lies outside
-its language's band, above (noise, shouting) or below (repetition, markup).
+fitted per language and kept in the shared folder, where tasks fetch those that
+their documents need.  Documents without a language have a model of their own.
+A document is rejected if its perplexity lies outside its language's band,
+above (noise, shouting) or below (repetition, markup).
 """
 
 from __future__ import annotations
 
-import zlib
+import hashlib
+from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +18,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tracklens.llm.perplexity import GRAMS, HashArray, KneserNey, grams
-from tracklens.llm.stored import stored
-from tracklens.llm.textscan import WHITE_SPACE, TextBlock, Words, find_words, mix, text_blocks
+from tracklens.llm.perplexity import GRAMS, KneserNey, grams
+from tracklens.llm.stored import open_folder, stored
+from tracklens.llm.textscan import WHITE_SPACE, TextBlock, Words, find_words, mix, ranges, text_blocks
+from tracklens.session import fresh_dir
 
-OWN_MODEL_SHARE = 64  # a language with at least 1/64 of the documents has its own model, so there are at most 65
+MODELS_HELD = 16  # tables of counts, or models, that a task holds at once
 REPEAT_WINDOW = 5
 
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -73,71 +77,113 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     }
 
 
-def _own_languages(docs: DataFrame) -> list[str]:
-    """The languages with a model of their own; all others share one, named by the empty string."""
-    shares = docs.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.count("*").alias("n"))
-    total = F.lit(shares.agg(F.sum("n")).first()[0] or 0)
-    return [r["lang"] for r in shares.where((F.col("n") * OWN_MODEL_SHARE >= total) & (F.col("lang") != "")).collect()]
+def _model_name() -> Column:
+    """Names the model of a row's ``lang``; the empty string is that of rows without one."""
+    return F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit(""))
 
 
-def _languages(column: pa.Array, own: list[str]) -> np.ndarray:
-    """Model numbers of a column's languages; 0 is the shared model."""
-    numbers = {name: i for i, name in enumerate(own, 1)}
-    return np.array([numbers.get(x, 0) for x in column.to_pylist()], dtype=np.int64)
+def _numbered(column: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The distinct names of a column and each row's place among them."""
+    coded = column.dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def gram_counts(docs: DataFrame, own: list[str]) -> DataFrame:
-    """How often each class sequence occurs in all texts of each model's languages."""
+def _by_model(block: TextBlock, of: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice]]:
+    """Each model number in a block and the bytes of its texts."""
+    present = np.unique(of)
+    if len(present) == 1:
+        yield int(present[0]), slice(None)
+        return
+    sizes = np.diff(block.offsets)
+    for model in present.tolist():
+        rows = np.flatnonzero(of == model)
+        yield model, ranges(block.offsets[rows], sizes[rows])
+
+
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes that occur and how often."""
+    if 16 * len(codes) < GRAMS:
+        return np.unique(codes, return_counts=True)
+    counts = np.bincount(codes, minlength=GRAMS)
+    seen = np.flatnonzero(counts)
+    return seen, counts[seen]
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """How often each class sequence occurs in all texts of each language."""
+
+    def listed(model: str, seen: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.repeat(model, len(seen)), pa.array(seen, pa.int64()), pa.array(counts, pa.int64())], ["model", "gram", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            languages = _languages(batch.column(0), own)
+            names, numbers = _numbered(batch.column(0))
             for block in text_blocks(batch.column(1)):
-                codes, of = grams(block), languages[block.first:block.first + block.rows]
-                present = np.unique(of)
-                per_byte = np.repeat(of, np.diff(block.offsets)) if len(present) > 1 else None
-                for model in present.tolist():
-                    part = codes if per_byte is None else codes[per_byte == model]
-                    totals[model] = totals.get(model, 0) + np.bincount(part, minlength=GRAMS)
-        for model, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(seen), model)), pa.array(seen), pa.array(counts[seen])], ["model", "gram", "n"]
-            )
-
-    counted = docs.select(F.col("lang").cast("string"), "text").mapInArrow(run, "model long, gram long, n long")
+                codes = grams(block)
+                for number, own in _by_model(block, numbers[block.first:block.first + block.rows]):
+                    seen, counts = _distinct(codes[own])
+                    model = names[number]
+                    if model not in totals and len(totals) == MODELS_HELD:
+                        yield listed(model, seen, counts)
+                        continue
+                    if model not in totals:
+                        totals[model] = np.zeros(GRAMS, dtype=np.int64)
+                    totals[model][seen] += counts
+        for model, table in totals.items():
+            seen = np.flatnonzero(table)
+            yield listed(model, seen, table[seen])
+
+    counted = docs.select(_model_name().alias("model"), "text").mapInArrow(run, "model string, gram long, n long")
     return counted.groupBy("model", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(counts: DataFrame) -> dict[int, KneserNey]:
-    """One smoothed model per language, each fitted in a task of its own from at most 32**4 counts."""
+def _file(model: str) -> str:
+    return f"{hashlib.sha256(model.encode()).hexdigest()}.model"
+
+
+def fit_models(counts: DataFrame) -> str:
+    """Fit one smoothed model per language, each in a task of its own from at most 32**4 counts; returns their folder."""
+    folder = fresh_dir(counts.sparkSession, "language-models")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         model = KneserNey.fit(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        arrays = (model.probabilities.keys, model.probabilities.values, model.backoffs.keys, model.backoffs.values)
-        return pd.DataFrame({"model": rows["model"].iloc[:1], "arrays": [[zlib.compress(a.tobytes(), 1) for a in arrays]]})
+        with open_folder(folder).open_output_stream(_file(rows["model"].iloc[0])) as out:
+            out.write(model.to_bytes())
+        return rows[["model"]].iloc[:1]
+
+    counts.groupBy("model").applyInPandas(fit, "model string").write.format("noop").mode("overwrite").save()
+    return folder
+
 
-    out = {}
-    for row in counts.groupBy("model").applyInPandas(fit, "model long, arrays array<binary>").collect():
-        parts = [np.frombuffer(zlib.decompress(a), dtype=t) for a, t in zip(row["arrays"], (np.uint64, np.float32) * 2)]
-        out[row["model"]] = KneserNey(HashArray(*parts[:2]), HashArray(*parts[2:]))
-    return out
+class Models:
+    """The models of a folder, of which the last used ones are held."""
 
+    def __init__(self, folder: str) -> None:
+        self.files = open_folder(folder)
+        self.held: OrderedDict[str, KneserNey] = OrderedDict()
 
-def _mean_bits(block: TextBlock, languages: np.ndarray, models: dict[int, KneserNey]) -> np.ndarray:
+    def __getitem__(self, name: str) -> KneserNey:
+        if name not in self.held:
+            if len(self.held) == MODELS_HELD:
+                self.held.popitem(last=False)
+            with self.files.open_input_stream(_file(name)) as data:
+                self.held[name] = KneserNey.from_bytes(data.read())
+        self.held.move_to_end(name)
+        return self.held[name]
+
+
+def _mean_bits(block: TextBlock, names: list[str], of: np.ndarray, models: Models) -> np.ndarray:
     """Bits per byte of each text under its language's model; every distinct sequence is looked up once."""
     codes, sizes = grams(block), np.diff(block.offsets)
     scores = np.zeros(len(codes), dtype=np.float32)
     table = np.zeros(GRAMS, dtype=np.float32)
-    present = np.unique(languages)
-    per_byte = np.repeat(languages, sizes) if len(present) > 1 else None
-    for model in present.tolist():
-        own = slice(None) if per_byte is None else np.flatnonzero(per_byte == model)
+    for number, own in _by_model(block, of):
         part = codes[own]
-        seen = np.flatnonzero(np.bincount(part, minlength=GRAMS))
-        table[seen] = models[model].log2(seen)
-        scores[own] = table[part]
+        if len(part):
+            seen, _ = _distinct(part)
+            table[seen] = models[names[number]].log2(seen)
+            scores[own] = table[part]
     sums = np.concatenate(([0.0], np.cumsum(scores, dtype=np.float64)))[block.offsets]
     return -np.diff(sums) / np.maximum(sizes, 1)
 
@@ -145,24 +191,25 @@ def _mean_bits(block: TextBlock, languages: np.ndarray, models: dict[int, Kneser
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _measured(docs: DataFrame, label: Column, own: list[str], models: dict[int, KneserNey]) -> DataFrame:
-    """Counts and bits per byte of every text, beside ``label`` as it is."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def _measured(docs: DataFrame, label: Column, folder: str) -> DataFrame:
+    """Counts and bits per byte of every text under the models in ``folder``, beside ``label`` as it is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = Models(folder)
         for batch in batches:
-            languages = _languages(batch.column(1), own)
+            names, numbers = _numbered(batch.column(1))
             for block in text_blocks(batch.column(2)):
-                of = languages[block.first:block.first + block.rows]
+                of = numbers[block.first:block.first + block.rows]
                 counts = text_counts(block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.rows), *(pa.array(counts[c]) for c in COUNTS),
-                     pa.array(of), pa.array(np.diff(block.offsets)), pa.array(_mean_bits(block, of, shared.value))],
+                     batch.column(1).slice(block.first, block.rows), pa.array(np.diff(block.offsets)), pa.array(_mean_bits(block, names, of, models))],
                     ["label", *COUNTS, "model", "n_bytes", "bits"],
                 )
 
-    read = docs.select(label.alias("label"), F.col("lang").cast("string"), "text")
-    schema = StructType([read.schema["label"], *(StructField(c, LongType()) for c in [*COUNTS, "model", "n_bytes"]), StructField("bits", DoubleType())])
+    read = docs.select(label.alias("label"), _model_name().alias("model"), "text")
+    counts = [StructField(c, LongType()) for c in COUNTS]
+    schema = StructType([read.schema["label"], *counts, StructField("model", StringType()), StructField("n_bytes", LongType()), StructField("bits", DoubleType())])
     return read.mapInArrow(run, schema)
 
 
@@ -193,18 +240,16 @@ def assess_quality(docs: DataFrame, slack: float = 0.05, spreads: float = 4.0) -
     over a fifth of the words in repeated windows), ``perplexity`` per byte, the
     band ``lower, upper`` and ``kept``.  The band reaches ``slack`` bits plus
     ``spreads`` standard deviations for the text's length to both sides of its
-    language's median.  Null and empty texts fail the base rules; rare and
-    missing languages share a model; an empty table gives no rows.
+    language's median.  Null and empty texts fail the base rules; documents with
+    a null ``lang`` are compared with each other; an empty table gives no rows.
     """
-    own = _own_languages(docs)
-    measured = stored(_measured(docs, F.col("doc_id").cast("long"), own, fit_models(gram_counts(docs, own))), "text-quality")
+    measured = stored(_measured(docs, F.col("doc_id").cast("long"), fit_models(gram_counts(docs))), "text-quality")
     return _judged(measured, _bands(measured), slack, spreads).withColumnRenamed("label", "doc_id")
 
 
 def keep_good(docs: DataFrame, slack: float = 0.05, spreads: float = 4.0) -> DataFrame:
     """The documents that :func:`assess_quality` keeps, columns unchanged.  Each row is judged by its own text."""
-    own = _own_languages(docs)
-    models = fit_models(gram_counts(docs, own))
-    bands = stored(_bands(stored(_measured(docs, F.lit(0), own, models), "text-quality")), "perplexity-bands")
-    judged = _judged(_measured(docs, F.struct("*"), own, models), bands, slack, spreads)
+    models = fit_models(gram_counts(docs))
+    bands = stored(_bands(stored(_measured(docs, F.lit(0), models), "text-quality")), "perplexity-bands")
+    judged = _judged(_measured(docs, F.struct("*"), models), bands, slack, spreads)
     return judged.where("kept").select("label.*")
