@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklens.llm import credentials
 from tracklens.llm.decontaminate import contamination
 from tracklens.llm.langid import identify_languages, learn_languages
 from tracklens.llm.licenses import known_licenses, scan_licenses
@@ -66,18 +67,27 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
 
 
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counted(kind: str) -> Column:
+    return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the exact patterns' matches in every document, and all spans found in it."""
     docs = read_table(spark, tables_dir, "documents")
     found = personal_data(docs, learn_tagger(docs))
 
-    def listed(column: str) -> Column:
-        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(_counted, KINDS), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
-    def counted(kind: str) -> Column:
-        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(counted, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+def documents_with_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the exact patterns' matches in every document, and all credentials found in it."""
+    found = credentials.scan_credentials(read_table(spark, tables_dir, "documents"))
+    counts = [_counted(kind) for kind in credentials.KINDS[:3]]
+    return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
