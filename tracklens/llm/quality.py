@@ -1,31 +1,26 @@
 """Quality rules: counts over a text's words and lines, and a perplexity band for its language.
 
-The n-gram counts of all documents are summed by Spark; one smoothed model is
-fitted per language and kept in the shared folder, where tasks fetch those that
-their documents need.  Documents without a language have a model of their own.
-A document is rejected if its perplexity lies outside its language's band,
-above (noise, shouting) or below (repetition, markup).
+Word pairs are counted over all documents, with one smoothed model per language;
+documents without a language have a model of their own.  A document is rejected
+if its perplexity lies outside its language's band, above (noise, shuffled
+words) or below (repetition, boilerplate).  Its own words don't count in the
+model that judges it.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tracklens.llm.perplexity import GRAMS, KneserNey, grams
-from tracklens.llm.stored import open_folder, stored
-from tracklens.llm.textscan import WHITE_SPACE, TextBlock, Words, find_words, mix, ranges, text_blocks
-from tracklens.session import fresh_dir
+from tracklens.llm.perplexity import GROUP_BYTES, Models, fit_models, mean_bits
+from tracklens.llm.stored import stored
+from tracklens.llm.textscan import WHITE_SPACE, TextBlock, Words, find_words, mix, text_blocks
 
-MODELS_HELD = 16  # tables of counts, or models, that a task holds at once
 REPEAT_WINDOW = 5
 
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -82,174 +77,83 @@ def _model_name() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit(""))
 
 
-def _numbered(column: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The distinct names of a column and each row's place among them."""
-    coded = column.dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def _by_model(block: TextBlock, of: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice]]:
-    """Each model number in a block and the bytes of its texts."""
-    present = np.unique(of)
-    if len(present) == 1:
-        yield int(present[0]), slice(None)
-        return
-    sizes = np.diff(block.offsets)
-    for model in present.tolist():
-        rows = np.flatnonzero(of == model)
-        yield model, ranges(block.offsets[rows], sizes[rows])
-
-
-def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes that occur and how often."""
-    if 16 * len(codes) < GRAMS:
-        return np.unique(codes, return_counts=True)
-    counts = np.bincount(codes, minlength=GRAMS)
-    seen = np.flatnonzero(counts)
-    return seen, counts[seen]
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """How often each class sequence occurs in all texts of each language."""
-
-    def listed(model: str, seen: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.repeat(model, len(seen)), pa.array(seen, pa.int64()), pa.array(counts, pa.int64())], ["model", "gram", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            names, numbers = _numbered(batch.column(0))
-            for block in text_blocks(batch.column(1)):
-                codes = grams(block)
-                for number, own in _by_model(block, numbers[block.first:block.first + block.rows]):
-                    seen, counts = _distinct(codes[own])
-                    model = names[number]
-                    if model not in totals and len(totals) == MODELS_HELD:
-                        yield listed(model, seen, counts)
-                        continue
-                    if model not in totals:
-                        totals[model] = np.zeros(GRAMS, dtype=np.int64)
-                    totals[model][seen] += counts
-        for model, table in totals.items():
-            seen = np.flatnonzero(table)
-            yield listed(model, seen, table[seen])
-
-    counted = docs.select(_model_name().alias("model"), "text").mapInArrow(run, "model string, gram long, n long")
-    return counted.groupBy("model", "gram").agg(F.sum("n").alias("n"))
-
-
-def _file(model: str) -> str:
-    return f"{hashlib.sha256(model.encode()).hexdigest()}.model"
-
-
-def fit_models(counts: DataFrame) -> str:
-    """Fit one smoothed model per language, each in a task of its own from at most 32**4 counts; returns their folder."""
-    folder = fresh_dir(counts.sparkSession, "language-models")
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        model = KneserNey.fit(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        with open_folder(folder).open_output_stream(_file(rows["model"].iloc[0])) as out:
-            out.write(model.to_bytes())
-        return rows[["model"]].iloc[:1]
-
-    counts.groupBy("model").applyInPandas(fit, "model string").write.format("noop").mode("overwrite").save()
-    return folder
-
-
-class Models:
-    """The models of a folder, of which the last used ones are held."""
-
-    def __init__(self, folder: str) -> None:
-        self.files = open_folder(folder)
-        self.held: OrderedDict[str, KneserNey] = OrderedDict()
-
-    def __getitem__(self, name: str) -> KneserNey:
-        if name not in self.held:
-            if len(self.held) == MODELS_HELD:
-                self.held.popitem(last=False)
-            with self.files.open_input_stream(_file(name)) as data:
-                self.held[name] = KneserNey.from_bytes(data.read())
-        self.held.move_to_end(name)
-        return self.held[name]
-
-
-def _mean_bits(block: TextBlock, names: list[str], of: np.ndarray, models: Models) -> np.ndarray:
-    """Bits per byte of each text under its language's model; every distinct sequence is looked up once."""
-    codes, sizes = grams(block), np.diff(block.offsets)
-    scores = np.zeros(len(codes), dtype=np.float32)
-    table = np.zeros(GRAMS, dtype=np.float32)
-    for number, own in _by_model(block, of):
-        part = codes[own]
-        if len(part):
-            seen, _ = _distinct(part)
-            table[seen] = models[names[number]].log2(seen)
-            scores[own] = table[part]
-    sums = np.concatenate(([0.0], np.cumsum(scores, dtype=np.float64)))[block.offsets]
-    return -np.diff(sums) / np.maximum(sizes, 1)
-
-
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _measured(docs: DataFrame, label: Column, folder: str) -> DataFrame:
-    """Counts and bits per byte of every text under the models in ``folder``, beside ``label`` as it is."""
+    """Counts and bits per word of every text under the models in ``folder``, beside ``label`` as it is."""
+
+    def scored(held: list[tuple[pa.RecordBatch, TextBlock]], models: Models) -> Iterator[pa.RecordBatch]:
+        measured = mean_bits([(block, part.column(1).to_pylist()) for part, block in held], models)
+        for (part, block), (words, bits) in zip(held, measured):
+            counts = text_counts(block)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *(pa.array(counts[c]) for c in COUNTS), part.column(1), pa.array(words), pa.array(bits)],
+                ["label", *COUNTS, "model", "scored", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = Models(folder)
+        models, held, size = Models(folder), [], 0
         for batch in batches:
-            names, numbers = _numbered(batch.column(1))
             for block in text_blocks(batch.column(2)):
-                of = numbers[block.first:block.first + block.rows]
-                counts = text_counts(block)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.rows), *(pa.array(counts[c]) for c in COUNTS),
-                     batch.column(1).slice(block.first, block.rows), pa.array(np.diff(block.offsets)), pa.array(_mean_bits(block, names, of, models))],
-                    ["label", *COUNTS, "model", "n_bytes", "bits"],
-                )
+                held.append((batch.slice(block.first, block.rows), block))
+                size += len(block.data)
+                if size >= GROUP_BYTES:
+                    yield from scored(held, models)
+                    held, size = [], 0
+        if held:
+            yield from scored(held, models)
 
     read = docs.select(label.alias("label"), _model_name().alias("model"), "text")
     counts = [StructField(c, LongType()) for c in COUNTS]
-    schema = StructType([read.schema["label"], *counts, StructField("model", StringType()), StructField("n_bytes", LongType()), StructField("bits", DoubleType())])
+    schema = StructType([read.schema["label"], *counts, StructField("model", StringType()), StructField("scored", LongType()), StructField("bits", DoubleType())])
     return read.mapInArrow(run, schema)
 
 
+def _models(docs: DataFrame) -> str:
+    return fit_models(docs.select(_model_name().alias("model"), "text"))
+
+
 def _bands(measured: DataFrame) -> DataFrame:
-    """Median bits per model and the spread (as a standard deviation) of deviations scaled by text length."""
-    full = measured.where("n_bytes > 0")
+    """Median bits per model and, for both sides of it, the spread (as a standard deviation) of deviations scaled by text length."""
+    full = measured.where("scored > 0")
     middle = full.groupBy("model").agg(F.percentile_approx("bits", 0.5).alias("middle"))
-    scaled = full.join(F.broadcast(middle), "model").withColumn("z", (F.col("bits") - F.col("middle")) * F.sqrt("n_bytes"))
+    scaled = full.join(F.broadcast(middle), "model").withColumn("z", (F.col("bits") - F.col("middle")) * F.sqrt("scored"))
     quartiles = F.percentile_approx("z", [0.25, 0.75])
-    return scaled.groupBy("model").agg(F.first("middle").alias("middle"), ((quartiles[1] - quartiles[0]) / 1.349).alias("spread"))
+    return scaled.groupBy("model").agg(
+        F.first("middle").alias("middle"), F.greatest(-quartiles[0] / 0.6745, F.lit(0)).alias("easier"), F.greatest(quartiles[1] / 0.6745, F.lit(0)).alias("harder"))
 
 
-def _judged(measured: DataFrame, bands: DataFrame, slack: float, spreads: float) -> DataFrame:
-    width = F.lit(slack) + F.lit(spreads) * F.col("spread") / F.sqrt(F.greatest("n_bytes", F.lit(1)))
+def _judged(measured: DataFrame, bands: DataFrame, below: float, above: float, spreads: float) -> DataFrame:
+    length = F.sqrt(F.greatest("scored", F.lit(1)))
+    lower = F.col("middle") - below - spreads * F.col("easier") / length
+    upper = F.col("middle") + above + spreads * F.col("harder") / length
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    inside = F.coalesce(F.abs(F.col("bits") - F.col("middle")) <= width, F.lit(False))
+    inside = F.coalesce((F.col("scored") > 0) & F.col("bits").between(lower, upper), F.lit(False))
     return measured.join(F.broadcast(bands), "model", "left").select(
         "label", *COUNTS, failed.alias("base_failed"), F.pow(F.lit(2.0), "bits").alias("perplexity"),
-        F.pow(F.lit(2.0), F.col("middle") - width).alias("lower"), F.pow(F.lit(2.0), F.col("middle") + width).alias("upper"),
-        (~failed & inside).alias("kept"),
+        F.pow(F.lit(2.0), lower).alias("lower"), F.pow(F.lit(2.0), upper).alias("upper"), (~failed & inside).alias("kept"),
     )
 
 
-def assess_quality(docs: DataFrame, slack: float = 0.05, spreads: float = 4.0) -> DataFrame:
+def assess_quality(docs: DataFrame, below: float = 2.0, above: float = 0.1, spreads: float = 2.5) -> DataFrame:
     """Judge every document of ``doc_id, text, lang``; other columns are ignored.
 
     Returns ``doc_id``, the five counts, ``base_failed`` (fewer than 10 words, or
-    over a fifth of the words in repeated windows), ``perplexity`` per byte, the
-    band ``lower, upper`` and ``kept``.  The band reaches ``slack`` bits plus
-    ``spreads`` standard deviations for the text's length to both sides of its
-    language's median.  Null and empty texts fail the base rules; documents with
-    a null ``lang`` are compared with each other; an empty table gives no rows.
+    over a fifth of the words in repeated windows), ``perplexity`` per word, the
+    band ``lower, upper`` and ``kept``.  The band reaches ``spreads`` standard
+    deviations for the text's length to both sides of its language's median, and
+    ``below`` and ``above`` bits further; copies of a text make it easier to
+    predict, so there is more room below.  Null and empty texts fail the base
+    rules, texts without letters and digits are not kept; documents with a null
+    ``lang`` are compared with each other; an empty table gives no rows.
     """
-    measured = stored(_measured(docs, F.col("doc_id").cast("long"), fit_models(gram_counts(docs))), "text-quality")
-    return _judged(measured, _bands(measured), slack, spreads).withColumnRenamed("label", "doc_id")
+    measured = stored(_measured(docs, F.col("doc_id").cast("long"), _models(docs)), "text-quality")
+    return _judged(measured, _bands(measured), below, above, spreads).withColumnRenamed("label", "doc_id")
 
 
-def keep_good(docs: DataFrame, slack: float = 0.05, spreads: float = 4.0) -> DataFrame:
+def keep_good(docs: DataFrame, below: float = 2.0, above: float = 0.1, spreads: float = 2.5) -> DataFrame:
     """The documents that :func:`assess_quality` keeps, columns unchanged.  Each row is judged by its own text."""
-    models = fit_models(gram_counts(docs))
+    models = _models(docs)
     bands = stored(_bands(stored(_measured(docs, F.lit(0), models), "text-quality")), "perplexity-bands")
-    judged = _judged(_measured(docs, F.struct("*"), models), bands, slack, spreads)
+    judged = _judged(_measured(docs, F.struct("*"), models), bands, below, above, spreads)
     return judged.where("kept").select("label.*")

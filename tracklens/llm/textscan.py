@@ -84,17 +84,23 @@ class Words:
 
 
 def find_words(
-    block: TextBlock, separator: np.ndarray = WHITE_SPACE, fold: np.ndarray | None = None, most_bytes: int | None = None
+    block: TextBlock, separator: np.ndarray = WHITE_SPACE, fold: np.ndarray | None = None, most_bytes: int | None = None,
+    alone: np.ndarray | None = None,
 ) -> Words:
     """The maximal runs of bytes that are no separator, never across two texts.
 
     ``separator`` flags each of the 256 byte values; ``fold`` maps bytes before
     hashing, so that words equal after folding have equal hashes.  With
-    ``most_bytes`` only the beginning of a longer word counts.
+    ``most_bytes`` only the beginning of a longer word counts.  ``alone`` flags
+    the first bytes of characters that are words of their own.
     """
     inside = np.empty(len(block.data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
     np.logical_not(separator[block.data], out=inside[1:-1])
+    single = np.flatnonzero(alone[block.data]) if alone is not None else np.zeros(0, dtype=np.int64)
+    after = single + np.where(block.data[single] >= 0xF0, 4, 3)
+    for byte in range(4):
+        inside[(single + 1 + byte)[single + byte < after]] = False
     edge = inside[1:] != inside[:-1]
     begins, stops = inside[1:] & edge, inside[:-1] & edge
     borders = block.offsets[1:-1]
@@ -102,6 +108,8 @@ def find_words(
     joined = borders[inside[borders] & inside[borders + 1]]  # a word that ends one text and one that begins the next
     begins[joined] = stops[joined] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
+    if len(single):
+        starts, ends = np.sort(np.concatenate((starts, single))), np.sort(np.concatenate((ends, after)))
     if most_bytes:
         ends = np.minimum(ends, starts + most_bytes)
     values = _BYTE_VALUES if fold is None else _BYTE_VALUES[fold]
