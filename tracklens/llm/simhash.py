@@ -20,8 +20,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracklens.llm.components import connected_components
 from tracklens.llm.stored import stored
@@ -72,15 +73,16 @@ def simhash_texts(column: pa.Array, shingle_words: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` of every document, the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, name: Column | None = None) -> DataFrame:
+    """``doc_id, fingerprint`` of every document, the fingerprint as a signed long; ``name`` may stand in for the id."""
+    read = docs.select((F.col("doc_id").cast("long") if name is None else name).alias("doc_id"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = simhash_texts(batch.column(1), shingle_words).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return read.mapInArrow(run, StructType([read.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
 def _signed(value: int) -> int:
@@ -145,10 +147,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """The documents without near-duplicates: of each group, the one with the smallest id stays, columns unchanged.
 
-    Rows that repeat an id count as one document; rows without an id are told apart by their text.
+    Documents are told apart by id and text, so different texts that share an id
+    do not replace each other; of equal ids the smallest hash of the text
+    decides, and rows without an id come last.  A repeated row stays once.
     """
-    own = F.coalesce(F.col("doc_id").cast("long"), -F.abs(F.shiftright(F.xxhash64("text"), 1)) - 1)
-    grouped = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle_words, radius)
-    first = grouped.where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    keyed = docs.select(F.struct("*").alias("doc"), own.alias("__kept"))
-    return keyed.join(first, "__kept", "left_semi").dropDuplicates(["__kept"]).select("doc.*")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    nodes = fingerprints(docs, shingle_words, own).groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    nodes = stored(nodes, "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), radius))
+    grouped = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    kept = grouped.groupBy(F.coalesce("component", "fingerprint").alias("group")).agg(F.min("first").alias("kept")).select("kept")
+    keyed = docs.select(F.struct("*").alias("doc"), own.alias("kept"))
+    return keyed.join(kept, "kept", "left_semi").dropDuplicates(["kept"]).select("doc.*")
