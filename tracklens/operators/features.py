@@ -271,10 +271,14 @@ def collapse_developer_rows(features: DataFrame, rules: DataFrame, min_entries:
     return per_pair.join(labels, keys)
 
 
+def frequent_developer_pairs(features: DataFrame, rules: DataFrame, min_entries: int = 50, min_rows: int = 200) -> DataFrame:
+    """One row per (issue, developer) of frequent developers, with names instead of codes."""
+    return materialize(frequent_classes(collapse_developer_rows(features, rules, min_entries), "developer", min_rows))
+
+
 def encode_developers(features: DataFrame, rules: DataFrame, min_entries: int = 50, min_rows: int = 200) -> DataFrame:
     """One encoded row per (issue, developer) of frequent developers, with dense alphabetical codes."""
-    pairs = materialize(frequent_classes(collapse_developer_rows(features, rules, min_entries), "developer",
-                                         min_rows))
+    pairs = frequent_developer_pairs(features, rules, min_entries, min_rows)
     coded = encode_with(pairs, "issue_type", enumerate_values(pairs, "issue_type"), "type_code")
     coded = encode_with(coded, "priority", enumerate_values(pairs, "priority"), "priority_code")
     coded = encode_with(coded, "developer", enumerate_values(pairs, "developer"), "developer_code")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklens.functions.times import Interval, quarters
 from tracklens.operators import developers, taxonomy, timeline
-from tracklens.plans.loading import store
 from tracklens.session import fresh_dir, job_dir, materialize
+from tracklens.sources.tables import store
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens.operators import features
-from tracklens.plans.loading import store
 from tracklens.session import fresh_dir, job_dir
+from tracklens.sources.tables import store
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)

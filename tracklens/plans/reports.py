@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.times import Interval
 from tracklens.operators import activity, taxonomy, tickets, timeline
-from tracklens.plans.loading import store
 from tracklens.session import job_dir, materialize
+from tracklens.sources.tables import store
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.times import Interval
-from tracklens.operators import handoffs, timeline
-from tracklens.plans.loading import store
+from tracklens.operators import flow, handoffs, timeline
+from tracklens.operators.taxonomy import map_statuses
+from tracklens.plans.loading import load_change_table, load_issue_table
 from tracklens.session import job_dir
+from tracklens.sources.tables import store
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -73,18 +75,28 @@ def quarter_daily_load(spark: SparkSession, tables_dir: str, iv: Interval = QUAR
 def status_time_report(spark: SparkSession, tables_dir: str, iv: Interval = QUARTER) -> DataFrame:
     """Quarterly job: raw dumps to stored tables, stored timelines and a stored time-in-status report.
 
-    Each stage reads what the stage before stored, so lineage stays
-    short; every run stores its own tables.
+    Each stage reads what the stage before stored, so lineage stays short.
     """
-    from tracklens.plans.loading import load_change_table, load_issue_table
-    from tracklens.sources.dumps import workflow_changes
-    from tracklens.sources.tracker import Tracker as _T
-
     base = job_dir(spark, "status_time_report")
     issues = load_issue_table(spark, tables_dir)
-    load_change_table(spark, tables_dir)
-    changes = workflow_changes(_T(spark, tables_dir).raw("change_events"))
-    built = timeline.issue_timelines(changes, issues, iv.end)
-    stored = store(built, f"{base}/timelines")
-    report = timeline.time_in_status(stored, iv)
-    return store(report, f"{base}/time_in_status")
+    changes = load_change_table(spark, tables_dir).where(F.col("field").isin("status", "assignee"))
+    changes = changes.withColumn("history_num", F.col("history_id").try_cast("bigint"))
+    stored = store(timeline.issue_timelines(changes, issues, iv.end), f"{base}/timelines")
+    return store(timeline.time_in_status(stored, iv), f"{base}/time_in_status")
+
+
+def _grouped_segments(t: Tracker) -> DataFrame:
+    return map_statuses(t.timelines(IV_TO), t.taxonomy)
+
+
+def cumulative_flow_report(spark: SparkSession, tables_dir: str, iv: Interval = QUARTER) -> DataFrame:
+    """Issues in each status group at the end of each day of the quarter, and how many entered and left it."""
+    t = Tracker(spark, tables_dir)
+    return flow.cumulative_flow(_grouped_segments(t), t.taxonomy, iv.start.date(), iv.end.date() - dt.timedelta(days=1))
+
+
+def workflow_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes that resolved issues took through the status groups, how many took each, and how long they needed."""
+    t = Tracker(spark, tables_dir)
+    resolved = t.issues.where("resolved_at is not null").select("key").distinct()
+    return flow.workflow_paths(_grouped_segments(t).join(resolved, "key", "left_semi"))

@@ -13,14 +13,15 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.operators import explain, features, models
-from tracklens.plans.loading import store
+from tracklens.operators import explain, features, models, recommend
 from tracklens.plans.modelling import developer_training_rows, ticket_training_rows
-from tracklens.session import fresh_dir, job_dir
+from tracklens.session import fresh_dir, job_dir, materialize
+from tracklens.sources.tables import publish, store
 from tracklens.sources.tracker import Tracker
 
 IV_TO = dt.datetime(2020, 1, 1)
@@ -314,6 +315,31 @@ def prepare_developers(spark: SparkSession, tables_dir: str, fill: float = TREE_
     return table.cache(), names
 
 
+def recommend_developers(spark: SparkSession, tables_dir: str, most: int = 3) -> DataFrame:
+    """Up to ``most`` developers for every planned ticket, learned from who developed earlier ones.
+
+    The model is saved and the recommendations come from the saved copy; its
+    accuracy, measured on a held-out part, is stored beside them.
+    """
+    t = Tracker(spark, tables_dir)
+    pairs = features.frequent_developer_pairs(developer_training_rows(spark, tables_dir), t.value_rules)
+    rows = pairs.select("key", "developer", "issue_type", "priority", F.col("labels_on").alias("labels"))
+    planned = t.planned.select("plan_id", "issue_type", "priority", "candidate_developer")
+    cleaned = features.merge_and_omit(t.planned.select("plan_id", F.explode("labels").alias("label")), "label", features.value_rules_of(t.value_rules, "label"))
+    planned = planned.join(cleaned.groupBy("plan_id").agg(F.collect_set("label").alias("labels")), "plan_id", "left")
+    if rows.isEmpty():
+        return spark.createDataFrame([], "plan_id string, rank int, developer string, score double, is_candidate boolean")
+    split = features.stratified_split(rows, "developer", ["key"], seed=SEED)
+    train, test = (materialize(split.where(F.col("split") == side)) for side in ("train", "test"))
+    accuracy = recommend.first_choice_accuracy(recommend.fit_recommender(train), test)
+    path = f"{fresh_dir(spark, 'developer_recommender')}/model"
+    recommend.fit_recommender(rows).write().save(path)
+    ranked = recommend.recommend(PipelineModel.load(path), planned, most)
+    chosen = ranked.select("plan_id", "rank", "developer", "score", (F.col("developer") == F.col("candidate_developer")).alias("is_candidate"))
+    report = spark.createDataFrame([(path, accuracy)], "model string, test_accuracy double")
+    return publish(spark, f"{job_dir(spark, 'developer_recommender')}/planned", {"recommendations": chosen, "report": report}).tables["recommendations"]
+
+
 _DEV_SCHEMA = "key string, developer_code int, prediction int"
 
 

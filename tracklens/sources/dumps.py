@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracklens.functions.times import Interval, access_time, plain_date, utc_time
+from tracklens.sources.json_arrays import holds_array, read_json_arrays
 
 _NAME = T.StructType([T.StructField("name", T.StringType())])
 _KEY = T.StructType([T.StructField("key", T.StringType())])
@@ -137,15 +138,12 @@ def read_dump(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     in the files; those that the schema lacks are not read.
     """
     if fmt == "json":
-        return spark.read.schema(schema).option("multiLine", _looks_like_array(spark, path)).json(path)
+        if holds_array(spark, path):
+            return read_json_arrays(spark, path, schema)
+        return spark.read.schema(schema).json(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def _looks_like_array(spark: SparkSession, path: str) -> bool:
-    first = spark.read.text(path).limit(1).collect()
-    return bool(first) and first[0][0].lstrip().startswith("[")
-
-
 def write_json_dump(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write records as gzipped JSON Lines; nulls inside nested lists are kept."""
     (
