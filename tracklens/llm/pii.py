@@ -1,29 +1,36 @@
 """Find and mask personal data: exact patterns first, then a trained character tagger for what they miss.
 
 The tagger learns from spans that the patterns mark in a bounded sample of the
-documents.  It reads overlapping windows around digits and at signs, which every
-kind of span contains, and the windows' findings are reconciled over the whole
-text.
+documents, most of them rewritten in ways that no pattern matches: without the
+plus sign, with other separators, with "at" and "dot" spelled out.  It reads whole
+texts in overlapping windows, whose scores are joined before spans are decoded,
+so a span may be of any length and lie across windows.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklens.llm.tagger import PAD, Tagger, character_codes
 from tracklens.llm.textscan import text_blocks
 
 KINDS = ["email", "ip", "card", "phone"]
-WINDOW = 80
-STRIDE = 40
-CERTAIN = 0.5  # mean lead of a span's tags over "outside", in log units
+WINDOW = 96  # characters of a training window
+STEP = 448  # characters that one window adds when a text is read
+MARGIN = 32  # characters that it sees beyond them on both sides
+WINDOWS_AT_ONCE = 512
+NEAR = 40  # characters around a likely place that are decoded with it
+LIKELY = 0.4  # mean lead of eight characters over "outside" from which they may belong to a span, in log units
+CERTAIN = 3.0  # how much better than no span a span must fit, in log units
 
 _AT_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -78,131 +85,157 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
-def _windows(text: str) -> np.ndarray:
-    """Starts of overlapping windows that cover every clue with at least half a window around it."""
-    codes = character_codes(text)
-    clues = np.flatnonzero(((codes >= 17) & (codes <= 26)) | (codes == 33))  # digits and the at sign
-    slots = np.unique(clues // STRIDE)
-    return np.unique(np.concatenate((slots - 1, slots))) * STRIDE
-
-
-def _cut(text: str, starts: np.ndarray) -> np.ndarray:
-    padded = np.full(len(text) + 2 * WINDOW, PAD, dtype=np.uint8)
-    padded[WINDOW:WINDOW + len(text)] = character_codes(text)
-    return padded[(starts + WINDOW)[:, None] + np.arange(WINDOW)]
-
+def _rewritten(kind: int, text: str, rng: random.Random) -> str:
+    """A span in another spelling that people use, mostly one that no pattern matches."""
+    if kind == 0:
+        at, dot = rng.choice([(" (at) ", " (dot) "), (" at ", " dot "), (" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), (" AT ", " DOT "), (" @ ", ".")])
+        name, _, host = text.partition("@")
+        return name + at + host.replace(".", dot)
+    if kind == 1:
+        return text.replace(".", rng.choice(["[.]", " . ", "-", " dot "]))
+    digits = _digits(text)
+    if kind == 2:
+        return rng.choice([".", "/", "  ", "_"]).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    local = digits[-10:].rjust(10, "5")
+    gap = rng.choice([" ", "-", "."])
+    return rng.choice([f"({local[:3]}) {local[3:6]}-{local[6:]}", gap.join((local[:3], local[3:6], local[6:])), f"0{local[:3]}{gap}{local[3:6]}{gap}{local[6:]}",
+                       f"00{digits}", f"0{local[:3]}/{local[3:]}"])
+
+
+def _harmless(rng: random.Random) -> str:
+    """A number or phrase that is no personal data though it looks a little like some."""
+    a, b, c = rng.randint(1, 12), rng.randint(1, 28), rng.randint(1900, 2030)
+    return rng.choice([f"{c}-{a:02}-{b:02}", f"{b}.{a}.{c}", f"{a}:{b:02}", f"{c}", f"{b}.{a:02}", f"{a},{b:02}0", f"v{a}.{b}.{a}", f"{b} - {b + a}", f"{a} {b:02}0 000",
+                       f"${c}.{b:02}", "at home", "at the dot", "dot by dot", f"at {a}", f"({a})", f"{b} %", f"no. {c}{a}"])
+
+
+def training_windows(text: str, seed: int) -> list[tuple[bytes, bytes]]:
+    """Windows of a text with the tags of their characters: around up to four spans, most rewritten, and elsewhere."""
+    rng, spans, out = random.Random(seed), pattern_spans(text), []
+    free = [s for s in spans if not any(o is not s and o[1] < s[2] and s[1] < o[2] for o in spans)]
+    places = [(kind, start, end) for kind, start, end in rng.sample(free, min(4, len(free)))]
+    places += [(-1, at, at) for at in (rng.randrange(len(text) + 1) for _ in range(2))]
+    for kind, start, end in places:
+        found = text[start:end]
+        piece = f" {_harmless(rng)} " if kind < 0 and rng.random() < 0.5 else found if kind < 0 or rng.random() < 0.3 else _rewritten(kind, found, rng)
+        before = rng.randint(0, max(0, WINDOW - len(piece)))
+        left, right = text[max(0, start - before):start], text[end:end + WINDOW]
+        tags = np.zeros(len(left) + len(piece) + len(right), np.uint8)
+        for other, a, b in spans:  # what else the patterns find in view
+            for shift, low, high in ((len(left) - start, start - len(left), start), (len(left) + len(piece) - end, end, end + len(right))):
+                if low <= a < b <= high:
+                    tags[a + shift], tags[a + shift + 1:b + shift] = 2 * other + 1, 2 * other + 2
+        if kind >= 0:
+            tags[len(left)], tags[len(left) + 1:len(left) + len(piece)] = 2 * kind + 1, 2 * kind + 2
+        codes = character_codes(left + piece + right)[:WINDOW]
+        padded = np.zeros((2, WINDOW), np.uint8)
+        padded[0, :len(codes)], padded[1, :len(codes)] = codes, tags[:WINDOW]
+        out.append((padded[0].tobytes(), padded[1].tobytes()))
+    return out
 
-def labelled_windows(text: str, spans: list[Span]) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows of a text and the tags that its spans give them; later kinds yield to earlier ones."""
-    tags = np.zeros(len(text) + 2 * WINDOW, dtype=np.uint8)
-    for kind, start, end in reversed(spans):
-        tags[WINDOW + start] = 2 * kind + 1
-        tags[WINDOW + start + 1:WINDOW + end] = 2 * kind + 2
-    starts = _windows(text)
-    cut = tags[(starts + WINDOW)[:, None] + np.arange(WINDOW)]
-    for row in cut:  # a span that began before the window begins again at its edge
-        if row[0] and row[0] % 2 == 0:
-            row[0] -= 1
-        bad = np.flatnonzero((row[1:] % 2 == 0) & (row[1:] > 0) & (row[:-1] != row[1:]) & (row[:-1] + 1 != row[1:])) + 1
-        row[bad] -= 1
-    return _cut(text, starts), cut
 
+def learn_tagger(docs: DataFrame, sample_docs: int = 20_000, windows: int = 3000) -> Tagger:
+    """Train on at most ``windows`` windows from about ``sample_docs`` documents, half of them with spans.
 
-def learn_tagger(docs: DataFrame, sample_docs: int = 20_000, windows: int = 1200) -> Tagger:
-    """Train on at most ``windows`` windows from about ``sample_docs`` documents whose spans the patterns know."""
+    Null and empty texts teach nothing; repeated windows count once.  Without
+    any, the tagger finds nothing.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, tags = [], []
-            for text in batch.column(0).to_pylist():
-                own = labelled_windows(text, pattern_spans(text))
-                codes += [w.tobytes() for w in own[0]]
-                tags += [w.tobytes() for w in own[1]]
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(tags, pa.binary())], ["codes", "tags"])
-
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text")
+            made = [w for text in batch.column(0).to_pylist() for w in training_windows(text, zlib.crc32(text[:1000].encode()))]
+            codes, tags = zip(*made) if made else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(tags, pa.binary()), pa.array([any(t) for t in tags], pa.bool_())],
+                                             ["codes", "tags", "spans"])
+
     share = F.lit(float(sample_docs) * (1 << 30) / max(1, docs.count()))
-    sample = texts.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < share)
-    rows = sample.mapInArrow(run, "codes binary, tags binary").distinct().orderBy(F.xxhash64("codes"), "codes").limit(windows).collect()
+    sample = docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < share).where("text <> ''").select("text")
+    made = sample.mapInArrow(run, "codes binary, tags binary, spans boolean").distinct()
+    first = Window.partitionBy("spans").orderBy(F.xxhash64("codes"), "codes", "tags")
+    rows = made.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= windows // 2).orderBy("spans", "nth").collect()
     tagger = Tagger(len(KINDS))
-    if rows:
+    if any(r.spans for r in rows):
         codes, tags = (np.frombuffer(b"".join(bytes(r[c]) for r in rows), np.uint8).reshape(-1, WINDOW) for c in (0, 1))
-        tagger.fit(codes, tags.astype(np.int64))
+        tagger.fit(codes, tags.astype(np.int64), epochs=8)
+    else:
+        tagger.weights["bias"][0] = 100
     return tagger
 
 
-def _window_spans(tagger: Tagger, codes: np.ndarray) -> list[tuple[int, int, int, int, float]]:
-    """Window, kind, start, end and lead of each span that lies whole within a window."""
+def _likely(tagger: Tagger, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all characters in or near a possible span, and their scores; every character is read."""
+    places, kept = [np.zeros(0, np.int64)], [np.zeros((0, tagger.tags), np.float32)]
+    padded = np.full(len(codes) + STEP + 2 * MARGIN, PAD, np.uint8)
+    padded[MARGIN:MARGIN + len(codes)] = codes
+    starts = np.arange(0, len(codes), STEP)
+    for at in range(0, len(starts), WINDOWS_AT_ONCE):
+        first = int(starts[at])
+        cut = padded[starts[at:at + WINDOWS_AT_ONCE, None] + np.arange(STEP + 2 * MARGIN)]
+        scores = tagger.scores(cut)[:, MARGIN:MARGIN + STEP].reshape(-1, tagger.tags)[:len(codes) - first]
+        lead = np.cumsum(np.pad(scores[:, 1:].max(axis=1) - scores[:, 0], (8, 0)), dtype=float)
+        likely = np.flatnonzero(lead[8:] - lead[:-8] > 8 * LIKELY)
+        change = np.zeros(len(scores) + 1, np.int64)
+        np.add.at(change, np.maximum(likely - NEAR, 0), 1)
+        np.add.at(change, np.minimum(likely + NEAR + 1, len(scores)), -1)
+        near = np.flatnonzero((np.cumsum(change[:-1]) > 0) & (codes[first:first + len(scores)] != PAD))
+        places.append(near + first)
+        kept.append(scores[near])
+    return np.concatenate(places), np.concatenate(kept)
+
+
+def tagged_spans(tagger: Tagger, codes: np.ndarray) -> list[Span]:
+    """Spans that the tagger finds in a sequence of character codes; none reaches over padding."""
+    places, scores = _likely(tagger, codes)
+    borders = np.flatnonzero(np.diff(places, prepend=-2) > 1)
+    sizes = np.diff(np.append(borders, len(places)))
     out = []
-    for at in range(0, len(codes), 1024):
-        scores = tagger.scores(codes[at:at + 1024])
-        tags = tagger.decode(scores)
-        lead = np.take_along_axis(scores, tags[:, :, None], 2)[:, :, 0] - scores[:, :, 0]
-        for row, start in zip(*(x.tolist() for x in np.nonzero(tags % 2))):
-            tag, end = int(tags[row, start]), start + 1
-            while end < WINDOW and tags[row, end] == tag + 1:
-                end += 1
-            if 0 < start and end < WINDOW:
-                out.append((at + row, tag // 2, start, end, float(lead[row, start:end].sum())))
-    return out
+    for width in np.unique(np.ceil(np.log2(np.maximum(sizes, 1)))):  # stretches of similar length are decoded together
+        own = np.flatnonzero(np.ceil(np.log2(np.maximum(sizes, 1))) == width)
+        longest = int(sizes[own].max())
+        for part in np.array_split(own, -(-len(own) * longest // (1 << 18))):
+            inside = np.arange(longest) < sizes[part, None]
+            table = np.full((len(part), longest, tagger.tags), -1e4, np.float32)
+            table[:, :, 0] = 0
+            table[inside] = scores[(borders[part, None] + np.arange(longest))[inside]]
+            tags = tagger.decode(table)
+            before = np.pad(tags, ((0, 0), (1, 0)))[:, :-1]
+            lead = np.take_along_axis(table, tags[:, :, None], 2)[:, :, 0] - table[:, :, 0] + tagger.weights["move"][before, tags] - tagger.weights["move"][0, 0]
+            for row, start in zip(*(x.tolist() for x in np.nonzero(tags % 2))):
+                tag, end = int(tags[row, start]), start + 1
+                while end < longest and tags[row, end] == tag + 1:
+                    end += 1
+                if lead[row, start:end + 1].sum() >= CERTAIN:  # the step back to "outside" belongs to it
+                    first = int(places[borders[part[row]]])
+                    out.append((tag // 2, first + start, first + end))
+    return sorted(out)
 
 
-def _reconciled(found: list[tuple[float, Span]]) -> list[Span]:
-    """Of all windows' spans, those without overlap that have the highest total lead."""
-    found = sorted({span: score for score, span in sorted(found)}.items(), key=lambda x: x[0][2])
-    ends = [span[2] for span, _ in found]
-    best: list[tuple[float, int]] = [(0.0, -1)]
-    for i, (span, score) in enumerate(found):
-        with_it = best[bisect_right(ends, span[1], 0, i)][0] + score
-        best.append((with_it, i) if with_it > best[-1][0] else (best[-1][0], -1))
-    out, i = [], len(found)
-    while i:
-        if best[i][1] >= 0:
-            span = found[i - 1][0]
-            out.append(span)
-            i = bisect_right(ends, span[1], 0, i - 1)
-        else:
-            i -= 1
-    return out[::-1]
-
-
-def find_spans(texts: dict[int, str], tagger: Tagger) -> dict[int, tuple[list[Span], list[Span]]]:
-    """For each text, the patterns' spans and all spans: the tagger's are added where no pattern matched."""
-    base = {row: pattern_spans(text) for row, text in texts.items()}
-    owners, starts, codes = [], [], []
-    for row, text in texts.items():
-        own = _windows(text)
-        owners += [row] * len(own)
-        starts += own.tolist()
-        codes.append(_cut(text, own))
-    found: dict[int, list[tuple[float, Span]]] = {}
-    for window, kind, start, end, score in _window_spans(tagger, np.concatenate(codes)) if codes else []:
-        if score >= CERTAIN * (end - start):
-            row, shift = owners[window], starts[window]
-            found.setdefault(row, []).append((score, (kind, shift + start, shift + end)))
-    out = {}
-    for row, own in base.items():
-        taken = sorted((s, e) for _, s, e in own)
-        reach = np.maximum.accumulate([e for _, e in taken]).tolist() if taken else []
-        begins = [s for s, _ in taken]
-        free = []
-        for span in _reconciled(found.get(row, [])):
-            before = bisect_right(begins, span[2] - 1)
-            plausible = any(c.isdigit() or c == "@" for c in texts[row][span[1]:span[2]])
-            if plausible and (not before or reach[before - 1] <= span[1]):
-                free.append(span)
-        out[row] = (own, sorted([*own, *free]))
-    return out
+def _with_free(base: list[Span], found: list[Span]) -> list[Span]:
+    """The patterns' spans, and those of the tagger's that overlap none of them."""
+    taken = sorted((s, e) for _, s, e in base)
+    reach = np.maximum.accumulate([e for _, e in taken]).tolist() if taken else []
+    begins = [s for s, _ in taken]
+    free = [span for span in found if not (before := bisect_right(begins, span[2] - 1)) or reach[before - 1] <= span[1]]
+    return sorted([*base, *free])
 
 
 def _batch_spans(column: pa.Array, tagger: Tagger) -> dict[int, tuple[list[Span], list[Span], str]]:
-    """Spans and text of each row that has a digit or an at sign; no other row can have a span."""
+    """The patterns' spans, all spans and the text of each row that has any."""
     out = {}
-    for block in text_blocks(column):
+    for block in text_blocks(column, 1 << 20):
         clues = np.diff(np.concatenate(([0], np.cumsum(_CLUE[block.data])))[block.offsets])
-        texts = {row: block.text(row).decode("utf-8") for row in np.flatnonzero(clues).tolist()}
-        for row, spans in find_spans(texts, tagger).items():
-            out[block.first + row] = (*spans, texts[row])
+        ends = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))[block.offsets]
+        codes = np.insert(character_codes(block.data.tobytes().decode("utf-8")), ends[1:-1], PAD)  # padding keeps texts apart
+        begins = ends[:-1] + np.arange(block.rows)
+        found: dict[int, list[Span]] = {}
+        for kind, start, end in tagged_spans(tagger, codes):
+            row = int(np.searchsorted(begins, start, side="right")) - 1
+            found.setdefault(row, []).append((kind, start - int(begins[row]), end - int(begins[row])))
+        for row in sorted({*np.flatnonzero(clues).tolist(), *found}):
+            text = block.text(row).decode("utf-8")
+            base = pattern_spans(text) if clues[row] else []
+            if base or row in found:
+                out[block.first + row] = (base, _with_free(base, found.get(row, [])), text)
     return out
 
 
@@ -238,7 +271,11 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in brackets; all else stays as it is."""
+    """``docs`` with every span in ``text`` replaced by its kind in brackets; all else stays as it is.
+
+    Where spans overlap, the first counts, and of those that begin together the
+    longest.  Null and empty texts stay; repeated rows are masked alike.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Character tagger: a bidirectional LSTM with a conditional random field on top, in numpy.
 
 All windows of a batch have the same length, so every step works on one matrix.
+Training keeps what its gradients need; reading new text does without, which
+makes it several times as fast.
 Tag 0 is "outside"; kind k has tag 2k+1 for its first character and 2k+2 for
 the others, and the allowed sequences of tags are built into the transitions.
 """
@@ -30,7 +32,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 
 class Tagger:
-    def __init__(self, kinds: int, hidden: int = 16, seed: int = 5):
+    def __init__(self, kinds: int, hidden: int = 12, seed: int = 5):
         rng = np.random.default_rng(seed)
         self.hidden, self.tags = hidden, 2 * kinds + 1
 
@@ -66,10 +68,36 @@ class Tagger:
             trace.append((t, gates, new, before, cell_before, bent))
         return states, trace
 
+    def _states(self, codes: np.ndarray, way: int) -> np.ndarray:
+        """States of one reading direction, by step; sigmoids are taken as shifted hyperbolic tangents."""
+        h, (n, length) = self.hidden, codes.shape
+        halves = np.repeat(np.array([0.5, 1.0], np.float32), [3 * h, h])
+        inputs, back = self.weights[f"in{way}"] * halves, self.weights[f"back{way}"] * halves
+        columns = np.ascontiguousarray(codes.T)
+        states = np.empty((length, n, h), np.float32)
+        state, cell, z = np.zeros((n, h), np.float32), np.zeros((n, h), np.float32), np.empty((n, 4 * h), np.float32)
+        for t in range(length) if way == 0 else range(length - 1, -1, -1):
+            np.matmul(state, back, out=z)
+            z += inputs[columns[t]]
+            np.tanh(z, out=z)
+            doubled = z[:, :3 * h]
+            doubled += 1
+            cell *= doubled[:, h:2 * h]
+            cell += doubled[:, :h] * z[:, 3 * h:]
+            cell *= 0.5
+            state = states[t]
+            np.tanh(cell, out=state)
+            state *= doubled[:, 2 * h:]
+            state *= 0.5
+        return states
+
     def scores(self, codes: np.ndarray) -> np.ndarray:
         """Score of every tag at every character, before transitions."""
-        states = np.concatenate((self._read(codes, 0)[0], self._read(codes, 1)[0]), axis=2)
-        return states @ self.weights["out"] + self.weights["bias"]
+        h, out = self.hidden, self.weights["out"]
+        scores = self._states(codes, 0) @ out[:h]
+        scores += self._states(codes, 1) @ out[h:]
+        scores += self.weights["bias"]
+        return scores.transpose(1, 0, 2)
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best allowed tag sequence of every window."""
