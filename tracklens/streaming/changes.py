@@ -11,6 +11,9 @@ rows, and a restart with no new files adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,20 @@ STREAM_COLUMNS = ["history_id", "item_pos", "issue_id", "issue_key", "author", "
                   "field", "from_value", "from_string", "to_value", "to_string"]
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; they keep that setting afterwards."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def change_stream(spark: SparkSession, source: str, fmt: str = "parquet", max_files: int | None = None,
                   name_filter: str | None = None) -> DataFrame:
     """A stream of raw change-history records arriving as files in the folder ``source``.
@@ -64,9 +81,7 @@ def run_change_ingest(spark: SparkSession, source: str, target: str, checkpoint:
     ``target`` current; its progress lives in ``checkpoint``.
     """
     stream = normalise_stream(change_stream(spark, source, fmt, max_files, name_filter))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
-    try:
+    with state_on_disk(spark):
         query = (
             stream.writeStream.format("parquet")
             .option("checkpointLocation", checkpoint)
@@ -75,11 +90,6 @@ def run_change_ingest(spark: SparkSession, source: str, target: str, checkpoint:
             .trigger(availableNow=True)
             .start(target)
         )
-    finally:  # a started query keeps the settings it was started with
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
