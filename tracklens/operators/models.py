@@ -206,58 +206,60 @@ def fourier_features(df: DataFrame, cols: list[str], gamma: float, dim: int = 10
     return df.mapInPandas(mapper, schema)
 
 
-def epsilon_regression(train: DataFrame, target: str, c: float = 1.0, epsilon: float = 0.2, iterations: int = 150,
-                       seed: int = 42) -> tuple[np.ndarray, float]:
-    """Linear epsilon-insensitive regression on the ``rff`` column by distributed subgradient steps.
-
-    Minimises ``|w|^2 / 2 + C * sum(max(0, |y - w.z - b| - epsilon))``.  Each
-    step is one pass: every partition returns its partial subgradient and loss
-    (one row per partition), which the driver sums.  Starts from the training
-    median and keeps the iterate with the lowest objective (Adam steps).
+def epsilon_regression(train: DataFrame, target: str, c: float = 1.0, epsilon: float = 0.2, passes: int = 30,
+                       tolerance: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Linear epsilon-insensitive regression on the ``rff`` column by reweighted least squares.
+
+    Minimises ``|w|^2 / 2 + C * sum(max(0, |r| - epsilon))`` with ``r = y - w.z - b``.
+    The loss equals ``(|r - epsilon| + |r + epsilon|) / 2 - epsilon``, and each absolute
+    value lies under a parabola that touches it at the present residual.  A pass
+    sums the parabolas' normal equations, whose solution never raises the loss, and
+    ends the search once the objective falls by less than ``tolerance`` of itself.
+    Starts from the training median.  However many rows and partitions there are,
+    the driver gets one row per cell of a matrix of the feature count squared.
     """
-    n = train.count()
-    mid = exact_quantiles(train, target, (0.5,)).first()
-    med = (mid["q0"] if mid is not None else None) or 0.0
-    spread = train.agg(F.stddev_pop(F.col(target).cast("double")).alias("s")).first()["s"] or 1.0
-    dim = len(train.select("rff").first()["rff"])
-    w = np.zeros(dim)
-    b = float(med)
-    lr = 0.05 * float(spread)
-    m1, m2 = np.zeros(dim + 1), np.zeros(dim + 1)
-    best = (math.inf, w.copy(), b)
-    schema = "g array<double>, loss double"
-    for t in range(1, iterations + 1):
-        ww, bb = w.copy(), b
-
-        def partial(batches, ww=ww, bb=bb):
-            g = np.zeros(dim + 1)
-            loss = 0.0
-            for pdf in batches:
-                if pdf.empty:
+    middle = exact_quantiles(train, target, (0.5,)).first()
+    first = train.select("rff").first()
+    if first is None or middle is None or middle["q0"] is None:
+        return np.zeros(0 if first is None else len(first["rff"])), 0.0
+    dim = len(first["rff"])
+    spread = train.agg(F.stddev_pop(F.col(target).cast("double"))).first()[0] or 1.0
+    flat = spread / 1000  # residuals nearer to a kink than this count as this far, which bounds their weight
+    solution = np.append(np.zeros(dim), float(middle["q0"]))
+    best, kept = math.inf, solution
+    ridge = np.diag(np.append(np.ones(dim), 0.0))
+
+    def partial_sums(present: np.ndarray):
+        def sums(batches):
+            matrix, right, loss = np.zeros((dim + 1, dim + 1)), np.zeros(dim + 1), 0.0
+            for rows in batches:
+                if rows.empty:
                     continue
-                z = np.stack(pdf["rff"].to_numpy())
-                y = pdf[target].to_numpy(dtype=float)
-                r = y - (z @ ww + bb)
-                active = np.abs(r) > epsilon
-                s = np.sign(r) * active
-                g[:dim] -= z.T @ s
-                g[dim] -= s.sum()
+                z = np.column_stack([np.stack(rows["rff"].to_numpy()), np.ones(len(rows))])
+                y = rows[target].to_numpy(dtype=float)
+                r = y - z @ present
+                above, below = (0.5 / np.maximum(np.abs(r - side), flat) for side in (epsilon, -epsilon))
+                matrix += z.T @ (z * (above + below)[:, None])
+                right += z.T @ (above * (y - epsilon) + below * (y + epsilon))
                 loss += np.maximum(np.abs(r) - epsilon, 0.0).sum()
-            yield pd.DataFrame({"g": [g.tolist()], "loss": [loss]})
-
-        parts = train.select("rff", target).mapInPandas(partial, schema).collect()
-        grad = np.sum([np.array(p["g"]) for p in parts], axis=0)
-        loss = float(sum(p["loss"] for p in parts))
-        objective = 0.5 * float(w @ w) + c * loss
-        if objective < best[0]:
-            best = (objective, w.copy(), b)
-        grad = (grad * c + np.concatenate([w, [0.0]])) / max(n, 1)
-        m1 = 0.9 * m1 + 0.1 * grad
-        m2 = 0.999 * m2 + 0.001 * grad * grad
-        step = lr / math.sqrt(t) * (m1 / (1 - 0.9 ** t)) / (np.sqrt(m2 / (1 - 0.999 ** t)) + 1e-8)
-        w = w - step[:dim]
-        b = b - float(step[dim])
-    return best[1], best[2]
+            values = np.concatenate([matrix.ravel(), right, [loss]])
+            yield pd.DataFrame({"cell": np.arange(len(values)), "value": values})
+
+        return sums
+
+    for _ in range(passes):
+        parts = train.select("rff", target).mapInPandas(partial_sums(solution), "cell bigint, value double")
+        total = parts.groupBy("cell").agg(F.sum("value").alias("value")).toPandas().sort_values("cell")["value"].to_numpy()
+        matrix, right, loss = total[: (dim + 1) ** 2].reshape(dim + 1, dim + 1), total[(dim + 1) ** 2 : -1], total[-1]
+        objective = 0.5 * float(solution[:dim] @ solution[:dim]) + c * float(loss)
+        if objective < best:
+            gain, best, kept = best - objective, objective, solution
+            if gain < tolerance * objective:
+                break
+        else:
+            break
+        solution = np.linalg.solve(ridge + c * matrix, c * right)
+    return kept[:dim], float(kept[dim])
 
 
 def kernel_predictions(df: DataFrame, w: np.ndarray, b: float, key: list[str], actual: str) -> DataFrame:

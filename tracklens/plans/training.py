@@ -108,7 +108,7 @@ def _kernel_predictions(data: TicketData, train: DataFrame, test: DataFrame) ->
     gamma = 1.0 / max(len(cols), 1)
     train_z = models.fourier_features(train_x.select("key", "hours", *cols), cols, gamma, seed=SEED).cache()
     try:
-        w, b = models.epsilon_regression(train_z, "hours", c=1.0, epsilon=0.2, seed=SEED)
+        w, b = models.epsilon_regression(train_z, "hours", c=1.0, epsilon=0.2)
     finally:
         train_z.unpersist()
     test_z = models.fourier_features(test_x.select("key", "hours", *cols), cols, gamma, seed=SEED)
