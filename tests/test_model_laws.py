@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tracklens.operators import models
@@ -42,3 +43,24 @@ def test_kernel_regression_holds_against_the_training_median(spark, sf001):
     rmse = lambda predicted: math.sqrt(sum((r.actual - p) ** 2 for r, p in zip(rows, predicted)) / len(rows))
     assert len(rows) == data.test.count() > 0
     assert rmse([r.prediction for r in rows]) <= 1.1 * rmse([median] * len(rows))
+
+
+def test_boosting_stops_where_one_long_fit_would(spark):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(-2, 2, size=(400, 2))
+    y = np.sign(x[:, 0]) * 3 + rng.normal(size=400)
+    rows = [(Vectors.dense(row), float(v)) for row, v in zip(x, y)]
+    train, valid = (spark.createDataFrame(part, ["features", "hours"]).cache() for part in (rows[:300], rows[300:]))
+    model, errors = models.boost_until_worse(train, valid, patience=4, max_rounds=48, step=0.3, seed=1)
+    whole = models.per_round_rmse(models.boosted_regressor(max_iter=48, step=0.3, seed=1).fit(train), valid)
+    used, best = models.best_round(errors, 4)
+    assert (used, best) == models.best_round(whole, 4) and used == best + 4
+    assert np.allclose(errors, whole[: len(errors)]) and model.getNumTrees == len(errors) < 48
+    assert len(errors) <= max(8, 2 * used)
+
+
+def test_boosting_uses_all_rounds_while_they_help(spark):
+    rows = [(Vectors.dense([float(i)]), float(i)) for i in range(100)]
+    table = spark.createDataFrame(rows, ["features", "hours"]).cache()
+    _, errors = models.boost_until_worse(table, table, patience=2, max_rounds=6, step=0.05, seed=1)
+    assert models.best_round(errors, 2) == (6, 6)

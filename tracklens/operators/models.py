@@ -303,6 +303,25 @@ def per_round_rmse(model: GBTRegressionModel, df: DataFrame) -> list[float]:
     return [math.sqrt(max(x, 0.0)) for x in model.evaluateEachIteration(df, "squared")]
 
 
+def boost_until_worse(train: DataFrame, valid: DataFrame, patience: int, max_rounds: int, step: float, seed: int
+                      ) -> tuple[GBTRegressionModel, list[float]]:
+    """A boosted model with enough rounds for the patience rule to end, and its validation RMSE per round.
+
+    MLlib cannot resume a fit, so the number of rounds doubles until ``patience``
+    of them bring no better error.  A longer fit begins with the trees of the
+    shorter one, so the outcome is that of one fit of ``max_rounds``, at no more
+    than about four times the rounds that the rule needs.
+    """
+    rounds = min(2 * patience, max_rounds)
+    while True:
+        model = boosted_regressor(max_iter=rounds, step=step, seed=seed).fit(train)
+        errors = per_round_rmse(model, valid)
+        used, best = best_round(errors, patience)
+        if used - best >= patience or rounds == max_rounds:
+            return model, errors
+        rounds = min(2 * rounds, max_rounds)
+
+
 # --------------------------------------------------------------------------- classification reports
 
 

@@ -217,8 +217,7 @@ def boosted_early_stopping(spark: SparkSession, tables_dir: str, patience: int =
     train = features.holdout_split(data.train.drop("split"), seed=SEED * 1000 + 1)
     fit_rows = train.where(F.col("split") == "train").drop("split")
     valid = train.where(F.col("split") == "test").drop("split")
-    model = models.boosted_regressor(max_iter=max_rounds, step=0.05, seed=SEED).fit(fit_rows)
-    valid_rmse = models.per_round_rmse(model, valid)
+    model, valid_rmse = models.boost_until_worse(fit_rows, valid, patience, max_rounds, step=0.05, seed=SEED)
     used, best = models.best_round(valid_rmse, patience)
     test_rmse = models.per_round_rmse(model, data.test)
     row = (used, best, float(min(valid_rmse[:used])), float(test_rmse[best - 1]))
