@@ -27,6 +27,7 @@ from tracklens.session import fresh_dir
 FILE_BYTES = 256 << 20
 SPLIT_BYTES = 16 << 20
 READ_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16  # what the search and the decompressor get at once; most records are smaller
 MAGIC = b"\x1f\x8b\x08"
 
 
@@ -106,16 +107,16 @@ class _Window:
         self.file, self.start, self.data = file, at, b""
 
     def take(self, at: int, size: int) -> bytes:
-        """Up to ``size`` bytes from ``at``; fewer only at the file's end.  Bytes before ``at`` are let go."""
-        self.data = self.data[at - self.start:]
-        self.start = at
-        while len(self.data) < size:
-            self.file.seek(self.start + len(self.data))
-            more = self.file.read(max(READ_BYTES, size - len(self.data)))
+        """Up to ``size`` bytes from ``at``; fewer only at the file's end.  A new read lets go of bytes before ``at``."""
+        while at + size > self.start + len(self.data):
+            self.data = self.data[at - self.start:]
+            self.start = at
+            self.file.seek(at + len(self.data))
+            more = self.file.read(max(READ_BYTES, size))
             if not more:
                 break
             self.data += more
-        return self.data[:size]
+        return self.data[at - self.start:at - self.start + size]
 
 
 def _is_record(head: bytes) -> bool:
@@ -130,22 +131,22 @@ def read_range(file, start: int, end: int) -> Iterator[bytes]:
     """All records that start in ``start .. end - 1``, decompressed."""
     window, at = _Window(file, start), start
     while at < end:
-        data = window.take(at, READ_BYTES)
+        data = window.take(at, PIECE_BYTES)
         found = data.find(MAGIC)
         if found < 0:
-            if len(data) < READ_BYTES:
+            if len(data) < PIECE_BYTES:
                 return
             at += len(data) - len(MAGIC) + 1
             continue
         at += found
         if at >= end:
             return
-        if not _is_record(window.take(at, READ_BYTES)):
+        if not _is_record(window.take(at, PIECE_BYTES)):
             at += 1
             continue
         unpacker, parts = zlib.decompressobj(31), []
         while not unpacker.eof:
-            data = window.take(at, READ_BYTES)
+            data = window.take(at, PIECE_BYTES)
             if not data:
                 raise ValueError("the archive ends within a record")
             parts.append(unpacker.decompress(data))
