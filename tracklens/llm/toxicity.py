@@ -120,19 +120,26 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
     hashes = [np.frombuffer(r["features"], np.uint64) for r in sample]
     rows = np.repeat(np.arange(len(sample)), [len(h) for h in hashes])
     y = np.array([[r[c] for c in categories] for r in sample])
-    vocabulary = _telling(rows, np.concatenate(hashes), y, features, max(3, len(sample) // 2000))
-    x = _present(rows, np.concatenate(hashes), vocabulary, len(sample)).astype(float)
     fold = mix(np.array([r["doc_id"] for r in sample], dtype=np.int64).view(np.uint64)) % np.uint64(FOLDS)
-    weights = []
+    flat, least = np.concatenate(hashes), max(3, len(sample) // 2000)
+
+    def telling(known: np.ndarray) -> np.ndarray:
+        """The vocabulary that the ``known`` rows alone suggest."""
+        inside = known[rows]
+        return _telling((np.cumsum(known) - 1)[rows[inside]], flat[inside], y[known], features, least)
+
+    vocabulary = telling(np.ones(len(sample), bool))
+    # A prediction for a held-out fold may not owe anything to its labels, its choice of features included.
+    folds = [(fold == f, telling(fold != f)) for f in range(FOLDS) if 0 < (fold == f).sum() < len(sample)]
+    x, earlier, weights = _present(rows, flat, vocabulary, len(sample)), np.zeros((len(sample), 0)), []
     for k in range(len(categories)):
-        weights.append(fit_logistic(x, y[:, k]))
-        unseen = np.zeros(len(x))
-        for f in range(FOLDS):
-            held = fold == f
-            if held.any() and not held.all():
-                w = fit_logistic(x[~held], y[~held, k])
-                unseen[held] = 1 / (1 + np.exp(-np.clip(x[held] @ w[:-1] + w[-1], -30, 30)))
-        x = np.column_stack((x, unseen))
+        weights.append(fit_logistic(np.column_stack((x, earlier)), y[:, k]))
+        unseen = np.zeros(len(sample))
+        for held, own in folds:
+            seen = np.column_stack((_present(rows, flat, own, len(sample)), earlier))
+            w = fit_logistic(seen[~held], y[~held, k])
+            unseen[held] = 1 / (1 + np.exp(-np.clip(seen[held] @ w[:-1] + w[-1], -30, 30)))
+        earlier = np.column_stack((earlier, unseen))
     return Chain(categories, vocabulary, weights)
 
 
