@@ -33,28 +33,27 @@ TIMELINE_SCHEMA = ("key string, segment_no int, status string, assignee string,
                    "date_to timestamp_ntz, seconds bigint")
 
 
-def _remember(key: tuple, arrived: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add an issue's new histories to its known ones and hand out all of them."""
-    known = list(state.get[0]) if state.exists else []
-    for rows in arrived:
-        known.extend(rows["history"])
-    state.update((known,))
-    yield pd.DataFrame({"history": known})
-
-
 def known_histories(arrivals: DataFrame) -> DataFrame:
     """For every issue that a batch of the stream ``arrivals`` touches, all its histories so far, as JSON text.
 
     Histories without a status or assignee change are left out, and the values
     of other fields are dropped.  A history that arrives again counts once.
     """
+    def remember(key: tuple, arrived: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        """Add an issue's new histories to its known ones and hand out all of them."""
+        known = list(state.get[0]) if state.exists else []
+        for rows in arrived:
+            known.extend(rows["history"])
+        state.update((known,))
+        yield pd.DataFrame({"history": known})
+
     wanted = lambda item: F.coalesce(item["field"].isin(*FIELDS), F.lit(False))
     moves = arrivals.where(F.exists("items", wanted)).dropDuplicates(["history_id"])
     # Items keep their positions, which break ties between changes of one time.
     slim = moves.withColumn("items", F.transform("items", lambda item: F.when(wanted(item), item)))
     packed = slim.select("issue_key", F.to_json(F.struct(*CHANGE_SCHEMA.names)).alias("history"))
     return packed.groupBy("issue_key").applyInPandasWithState(
-        _remember, "history string", "histories array<string>", "append", "NoTimeout")
+        remember, "history string", "histories array<string>", "append", "NoTimeout")
 
 
 def _layers(spark: SparkSession, path: str) -> tuple[DataFrame | None, list[DataFrame]]:
