@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from pyspark.ml.functions import array_to_vector
 from tracklens.operators import explain, features, models
 
 
@@ -159,3 +160,20 @@ def test_training_table_is_stored_in_the_same_order_each_run(spark, sf001):
     first = [r.key for r in prepare_tickets(spark, sf001, job="order_check_a").encoded.select("key").collect()]
     second = [r.key for r in prepare_tickets(spark, sf001, job="order_check_b").encoded.select("key").collect()]
     assert first and first == second
+
+
+def _class_rows(spark, classes):
+    """Made-up rows: class ``c`` lies around the ``c``-th point of a circle."""
+    rnd = np.random.default_rng(3)
+    turn = 2 * np.pi * np.arange(classes) / classes
+    rows = [(f"K{i}", i % classes, [float(v) for v in (np.cos(turn[i % classes]), np.sin(turn[i % classes])) + rnd.normal(0, 0.02, 2)])
+            for i in range(40 * classes)]
+    return spark.createDataFrame(rows, "key string, code int, rff array<double>").cache()
+
+
+def test_boosted_classes_learn_all_classes_with_each_tree(spark):
+    rows = _class_rows(spark, 12).withColumn("features", array_to_vector("rff"))
+    found = models.boosted_classes(rows, rows, ["key", "code"], "code", rounds=4).collect()
+    assert len(found) == 480 and sum(r.prediction == r.code for r in found) > 450
+    one = rows.where("code = 7")
+    assert {r.prediction for r in models.boosted_classes(rows.where("code in (3, 7)"), one, ["key", "code"], "code", rounds=2).collect()} == {7}
