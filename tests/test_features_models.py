@@ -162,6 +162,16 @@ def test_training_table_is_stored_in_the_same_order_each_run(spark, sf001):
     assert first and first == second
 
 
+def _jobs_of(spark, work):
+    """The result of ``work`` and how many Spark jobs it took."""
+    group = f"counted-{id(work)}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def _class_rows(spark, classes):
     """Made-up rows: class ``c`` lies around the ``c``-th point of a circle."""
     rnd = np.random.default_rng(3)
@@ -171,6 +181,14 @@ def _class_rows(spark, classes):
     return spark.createDataFrame(rows, "key string, code int, rff array<double>").cache()
 
 
+def test_machines_of_all_classes_share_their_passes(spark):
+    rows = _class_rows(spark, 12)
+    (classes, weights), jobs = _jobs_of(spark, lambda: models.one_vs_rest_machines(rows, "code", c=100.0, passes=60))
+    found = models.machine_predictions(rows, ["key", "code"], classes, weights).collect()
+    assert len(found) == 480 and all(r.prediction == r.code for r in found)
+    assert jobs < 12 * 20  # each of 12 machines on its own reads the rows dozens of times
+
+
 def test_boosted_classes_learn_all_classes_with_each_tree(spark):
     rows = _class_rows(spark, 12).withColumn("features", array_to_vector("rff"))
     found = models.boosted_classes(rows, rows, ["key", "code"], "code", rounds=4).collect()
