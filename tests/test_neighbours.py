@@ -35,3 +35,13 @@ def test_knn_with_fewer_training_rows_than_k(spark):
     got = {(r.key, r.label): r.prediction
            for r in knn_vote(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema)).collect()}
     assert got == brute_force_vote(train, test)
+
+
+def test_many_small_cells_find_the_same_neighbours(spark):
+    """Cells of a few rows each, with values common enough that no axis halves them, and test rows that repeat."""
+    train = _rows(600, 5, "T", dup_every=4)
+    test = _rows(80, 6, "Q", dup_every=2) + [("Q-far", 1, [-9.0, 40.0, 0.5, 1.0])]
+    schema = "key string, label int, x array<double>"
+    votes = knn_vote(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), cell_rows=8).collect()
+    assert len(votes) == len(test)
+    assert {(r.key, r.label): r.prediction for r in votes} == brute_force_vote(train, test)

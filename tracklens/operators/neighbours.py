@@ -1,113 +1,171 @@
 """Exact k-nearest-neighbour votes without comparing every test row with every training row.
 
-Rows are placed on one axis ``u`` (the feature with the largest training
-variance) and cut into buckets of width ``h``.  Because ``|u(a) - u(b)|`` never
-exceeds the Euclidean distance ``|a - b|``:
+Training rows are cut into cells of a few thousand near rows each, and every
+cell has the box that its rows fill:
 
 1. Identical training vectors are collapsed to their ``k`` smallest (key,
    class) rows — more can never be chosen, so this is exact and bounds any
    group of duplicates.  The cut runs in two salted window passes, so a vector
-   shared by a third of the rows is still split over many tasks.
-2. Each test row's ``k``-th distance among training rows in nearby buckets is
-   an upper bound ``r`` on its true ``k``-th neighbour distance.  Rows with too
-   few nearby candidates widen their search in later rounds.
-3. Every training row within ``r`` lies in the buckets covering
-   ``[u - r, u + r]``, so joining only those buckets finds all true
-   neighbours.  They are ranked by (distance, key, class) and vote; ties go to
-   the smallest class.
-
-All steps are equi-joins on bucket numbers, windows per test row and grouped
-counts.
+   shared by a third of the rows is still split over many tasks.  Equal test
+   vectors have equal neighbours and are searched once.
+2. The ``k``-th distance within a test vector's own cell bounds its true
+   ``k``-th neighbour distance.
+3. Only cells whose box comes as near as that bound can hold neighbours.  Each
+   gives its ``k`` best rows; the best of all vote, ranked by (distance, key,
+   class), and ties go to the smallest class.
+
+Where cells are cut follows from a sample of the rows.  This decides how many
+cells are searched, never which neighbours are found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.session import materialize
+
+CELL_ROWS = 2048
+CUT_SAMPLE = 50_000  # rows from which the cuts between cells are chosen
+SEARCHED_AT_ONCE = 16_384  # test vectors that one task compares with a cell
 
-def _sq_dist(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda s, v: s + v)
 
+def cut_cells(sample: np.ndarray, most: float) -> list[tuple[int, float, int, int]]:
+    """A tree of cuts ``(axis, value, below, from)`` that leaves at most ``most`` sampled rows in a cell.
 
-def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32) -> DataFrame:
+    ``below`` and ``from`` say where rows under the value and the others go on: to
+    another cut, or to cell ``c`` if it is ``-1 - c``.
+    """
+    cuts: list[tuple[int, float, int, int]] = []
+    cells = 0
+
+    def cut(rows: np.ndarray) -> int:
+        nonlocal cells
+        spread = rows.max(axis=0) - rows.min(axis=0)
+        if len(rows) <= most or not spread.any():
+            cells += 1
+            return -cells
+        middle = np.median(rows, axis=0)
+        # A common value may reach from the least one to the median: cut above it then.
+        above = np.where(rows > middle, rows, np.inf).min(axis=0)
+        values = np.where(middle > rows.min(axis=0), middle, above)
+        share = (rows < values).mean(axis=0)
+        balance = np.where(spread > 0, np.minimum(share, 1 - share), 0)
+        even = balance >= min(0.125, balance.max())
+        axis = int(np.argmax(np.where(even, rows.var(axis=0), -1.0)))
+        at = len(cuts)
+        cuts.append((axis, float(values[axis]), 0, 0))
+        under = rows[:, axis] < values[axis]
+        cuts[at] = (axis, float(values[axis]), cut(rows[under]), cut(rows[~under]))
+        return at
+
+    cut(sample)
+    return cuts
+
+
+def _search(placed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``q, d, key, label``: the ``k`` best rows within ``bound`` that each visit ``(q, x, bound, cell)`` finds in its cell."""
+    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / SEARCHED_AT_ONCE).alias("parts"))
+    asked = visits.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("q"), "parts")).drop("parts")
+    held = placed.join(F.broadcast(parts), "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+
+    def nearest(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(held):
+            # By key, nulls first, then class: the order in which equal distances rank.
+            held = held.sort_values(["key", "label"], na_position="first", ignore_index=True)
+            rows, x = np.stack(held["x"].to_numpy()), np.stack(asked["x"].to_numpy())
+            numbers, bounds = asked["q"].to_numpy(), asked["bound"].to_numpy()
+            for at in range(0, len(x), 128):
+                d = np.zeros((len(x[at:at + 128]), len(rows)))
+                for j in range(rows.shape[1]):
+                    gap = x[at:at + 128, j, None] - rows[None, :, j]
+                    d += gap * gap
+                limit = bounds[at:at + 128]
+                if len(rows) > k:
+                    limit = np.minimum(limit, np.partition(d, k - 1, axis=1)[:, k - 1])
+                of, row = np.nonzero(d <= limit[:, None])
+                order = np.lexsort((row, d[of, row], of))
+                of, row = of[order], row[order]
+                best = np.arange(len(of)) - np.searchsorted(of, of) < k
+                of, row = of[best], row[best]
+                found.append(pd.DataFrame({"q": numbers[at + of], "d": d[of, row], "key": held["key"].to_numpy()[row], "label": held["label"].to_numpy()[row]}))
+        return pd.concat(found) if found else pd.DataFrame({"q": [], "d": [], "key": [], "label": []})
+
+    types = dict(placed.dtypes)
+    return asked.groupBy("cell", "part").cogroup(held.groupBy("cell", "part")).applyInPandas(
+        nearest, f"q long, d double, key {types['key']}, label {types['label']}")
+
+
+def knn_vote(train: DataFrame, test: DataFrame, k: int = 10, salts: int = 32, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Majority class of the ``k`` nearest training rows for every test row.
 
     ``train`` and ``test`` have ``key``, ``label`` (int) and ``x`` (array of
     doubles, no nulls).  Equal distances are broken by key, then label.
     Returns ``key, label, prediction``.
     """
-    dims = len(train.select("x").first()["x"]) if train.limit(1).count() else 0
-    if dims == 0:
+    first = train.select("x").first()
+    if first is None or not first["x"]:
         return test.select("key", "label", F.lit(None).cast("int").alias("prediction"))
-    variances = train.agg(*[F.var_pop(F.col("x")[j]).alias(f"v{j}") for j in range(dims)]).first()
-    axis = max(range(dims), key=lambda j: variances[f"v{j}"] or 0.0)
 
-    # 1. At most k rows per distinct training vector (two salted passes, exact).
+    # 1. At most k rows per distinct training vector (two salted passes, exact), and every test vector once.
     salted = train.withColumn("_salt", F.pmod(F.xxhash64("key"), F.lit(salts)))
     order = [F.col("key"), F.col("label")]
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("x", "_salt").orderBy(*order))) \
-        .where(F.col("_r") <= k)
-    kept = first.withColumn("_r", F.row_number().over(Window.partitionBy("x").orderBy(*order))) \
-        .where(F.col("_r") <= k).select("key", "label", "x")
-    kept = kept.withColumn("u", F.col("x")[axis]).cache()
-
-    stats = kept.agg(F.min("u").alias("lo"), F.max("u").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    span = (stats["hi"] - stats["lo"]) if stats["n"] else 0.0
-    h = span / max(1.0, stats["n"] / 16.0) if span > 0 else 1.0
-    last_bucket = int((stats["hi"] - stats["lo"]) // h) if stats["n"] else 0
-    origin = stats["lo"]
-
-    def bucket(c: Column) -> Column:
-        return F.floor((c - F.lit(origin)) / F.lit(h)).cast("long")
-
-    train_b = kept.withColumn("_b", bucket(F.col("u"))).select(
-        F.col("key").alias("t_key"), F.col("label").alias("t_label"), F.col("x").alias("t_x"), "_b"
-    )
-    probes = test.select("key", "label", "x").withColumn("u", F.col("x")[axis]).withColumn(
-        "_c", F.least(F.greatest(bucket(F.col("u")), F.lit(0)), F.lit(last_bucket))
-    )
-    probe_w = Window.partitionBy("key", "label").orderBy("_d", "t_key", "t_label")
-
-    def buckets(lo: Column, hi: Column) -> Column:
-        """Bucket numbers from ``lo`` to ``hi``, clipped to the training range."""
-        return F.explode(F.sequence(F.greatest(lo, F.lit(0)).cast("long"),
-                                    F.least(hi, F.lit(last_bucket)).cast("long")))
-
-    # 2. Upper bounds from widening bucket windows around the nearest training bucket.
-    bounds = None
-    pending = probes
-    width = 1
-    while True:
-        full = width >= last_bucket
-        near = pending.withColumn("_nb", buckets(F.col("_c") - width, F.col("_c") + width))
-        cand = near.join(train_b, near["_nb"] == train_b["_b"]).withColumn("_d", _sq_dist("x", "t_x"))
-        ranked = cand.withColumn("_r", F.row_number().over(probe_w))
-        found = ranked.groupBy("key", "label").agg(F.max(F.when(F.col("_r") == k, F.col("_d"))).alias("_bound"))
-        resolved = found.where(F.col("_bound").isNotNull() | F.lit(full)).select(
-            "key", "label", F.coalesce("_bound", F.lit(float("inf"))).alias("_bound")
-        ).cache()
-        bounds = resolved if bounds is None else bounds.unionByName(resolved)
-        pending = pending.join(resolved, ["key", "label"], "left_anti").cache()
-        if full or pending.limit(1).count() == 0:
-            break
-        width *= 4
-
-    # 3. Exact candidates: every bucket meeting [u - r, u + r], one extra on each side for rounding.
-    windowed = probes.join(bounds, ["key", "label"])
-    radius = F.sqrt("_bound")
-    lo_b = F.when(F.col("_bound") == float("inf"), F.lit(0)).otherwise(bucket(F.col("u") - radius) - 1)
-    hi_b = F.when(F.col("_bound") == float("inf"), F.lit(last_bucket)).otherwise(bucket(F.col("u") + radius) + 1)
-    near = windowed.withColumn("_nb", buckets(lo_b, hi_b))
-    cand = near.join(train_b, near["_nb"] == train_b["_b"]).withColumn("_d", _sq_dist("x", "t_x")) \
-        .where(F.col("_d") <= F.col("_bound"))
-    top = cand.withColumn("_r", F.row_number().over(probe_w)).where(F.col("_r") <= k)
-    votes = top.groupBy("key", "label", "t_label").agg(F.count(F.lit(1)).alias("_votes"))
-    best = votes.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("key", "label").orderBy(F.col("_votes").desc(), "t_label"))
-    ).where(F.col("_r") == 1)
-    return test.select("key", "label").join(best.select("key", "label", F.col("t_label").alias("prediction")),
-                                            ["key", "label"], "left")
+    some = salted.withColumn("_r", F.row_number().over(Window.partitionBy("x", "_salt").orderBy(*order))).where(F.col("_r") <= k)
+    kept = materialize(some.withColumn("_r", F.row_number().over(Window.partitionBy("x").orderBy(*order)))
+                       .where(F.col("_r") <= k).select("key", "label", "x"))
+    rows = kept.count()
+    sample = kept.select("x").sample(min(1.0, CUT_SAMPLE / rows), seed=1).limit(2 * CUT_SAMPLE).toPandas()["x"]
+    cuts = cut_cells(np.stack(sample.to_numpy()), max(1.0, cell_rows * len(sample) / rows)) if len(sample) else []
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Follow the cuts from the first one to each row's cell."""
+        axes, values, below, others = (np.array(c) for c in zip(*cuts)) if cuts else [np.zeros(0)] * 4
+        for batch in batches:
+            at = np.full(len(batch), 0 if cuts else -1)
+            while (inner := np.flatnonzero(at >= 0)).size:
+                x, node = np.stack(batch["x"].to_numpy()[inner]), at[inner]
+                at[inner] = np.where(x[np.arange(len(x)), axes[node]] < values[node], below[node], others[node])
+            yield batch.assign(cell=-1 - at)
+
+    def placed_in_cells(df: DataFrame) -> DataFrame:
+        return materialize(df.mapInPandas(place, ", ".join(f"{name} {kind}" for name, kind in df.dtypes) + ", cell long"))
+
+    placed = placed_in_cells(kept)
+    asked = placed_in_cells(test.select("x").distinct().withColumn("q", F.monotonically_increasing_id()))
+
+    # 2. Upper bounds from each vector's own cell.
+    own = _search(placed, asked.withColumn("bound", F.lit(float("inf"))), k)
+    bounds = own.groupBy("q").agg(F.when(F.count("*") >= k, F.max("d")).alias("bound"))
+    bounded = asked.drop("cell").join(bounds, "q", "left").fillna(float("inf"), ["bound"])
+
+    # 3. Every cell that comes as near.
+    sides = placed.select("cell", F.posexplode("x").alias("axis", "v")).groupBy("cell", "axis").agg(F.min("v").alias("low"), F.max("v").alias("high")).toPandas()
+    low, high = (sides.pivot(index="cell", columns="axis", values=side) for side in ("low", "high"))
+    names, low, high = low.index.to_numpy(), low.to_numpy(), high.to_numpy()
+
+    def near_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                part = batch.iloc[at:at + 1024]
+                x, total = np.stack(part["x"].to_numpy()), np.zeros((len(part), len(low)))
+                # Summed like the distances between rows, so that rounding never makes a box seem farther than a row in it.
+                for j in range(x.shape[1]):
+                    gap = np.maximum(np.maximum(low[None, :, j] - x[:, j, None], x[:, j, None] - high[None, :, j]), 0.0)
+                    total += gap * gap
+                of, cell = np.nonzero(total <= part["bound"].to_numpy()[:, None])
+                yield part.iloc[of].assign(cell=names[cell])
+
+    visits = materialize(bounded.select("q", "x", "bound").mapInPandas(near_cells, "q long, x array<double>, bound double, cell long"))
+    ranked = _search(placed, visits, k).withColumn("_r", F.row_number().over(Window.partitionBy("q").orderBy("d", "key", "label")))
+    votes = ranked.where(F.col("_r") <= k).groupBy("q", "label").agg(F.count("*").alias("votes"))
+    best = votes.groupBy("q").agg(F.min_by("label", F.struct(-F.col("votes"), "label")).alias("prediction"))
+    answers = asked.join(best, "q").select("x", "prediction")
+    return test.join(answers, "x", "left").select("key", "label", "prediction")
 
 
 def brute_force_vote(train: list[tuple], test: list[tuple], k: int = 10) -> dict:
