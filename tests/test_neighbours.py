@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
 from tracklens.operators.neighbours import brute_force_vote, knn_vote
+from tracklens.plans import training
 
 
 def _rows(n, seed, prefix, dup_every=0):
@@ -45,3 +50,17 @@ def test_many_small_cells_find_the_same_neighbours(spark):
     votes = knn_vote(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), cell_rows=8).collect()
     assert len(votes) == len(test)
     assert {(r.key, r.label): r.prediction for r in votes} == brute_force_vote(train, test)
+
+
+@pytest.fixture
+def developer_rows(spark, monkeypatch):
+    """Made-up encoded rows in place of those from the dumps."""
+    rows = spark.createDataFrame(_rows(120, 7, "K"), "key string, developer_code int, x array<double>")
+    table = rows.select("key", "developer_code", array_to_vector("x").alias("features"), F.when(F.col("key") < "K0020", "test").otherwise("train").alias("split"))
+    monkeypatch.setattr(training, "prepare_developers", lambda *args, **kwargs: (table, list("abcd")))
+
+
+def test_confusion_reads_stored_predictions(spark, developer_rows):
+    cells = training.knn_confusion(spark, "")
+    assert cells.agg(F.sum("count")).first()[0] == 20
+    assert "Window" not in cells._jdf.queryExecution().toString()  # the search is not part of the report's plan
