@@ -64,3 +64,9 @@ def test_confusion_reads_stored_predictions(spark, developer_rows):
     cells = training.knn_confusion(spark, "")
     assert cells.agg(F.sum("count")).first()[0] == 20
     assert "Window" not in cells._jdf.queryExecution().toString()  # the search is not part of the report's plan
+
+
+def test_classification_report_reads_stored_cells(spark, developer_rows):
+    report = training.knn_classification_report(spark, "")
+    assert "developer_code" not in report._jdf.queryExecution().toString()  # only counts are left in the plan
+    assert {r.label: r.support for r in report.collect()}["accuracy"] == 20
