@@ -64,6 +64,12 @@ def test_streamed_timelines_equal_the_build_after_every_batch(spark, sf0001, mer
         assert got.columns == want.columns and _segments(got) == _segments(want)
 
 
+def test_histories_are_remembered_without_python(spark, tmp_path, capsys):
+    timelines.known_histories(change_stream(spark, str(tmp_path))).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def _moves(spark, rows):
     """Made-up histories of one status change each."""
     data = [(key, key, number, ("ann",), f"{day}T10:00:00.000+0000", [("rank", None, None, None, None), ("status", None, "Open", None, to)], "2020-01-02 00:00:00")

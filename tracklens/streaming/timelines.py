@@ -7,53 +7,39 @@ issues that it touched, and the ordinary timeline build folds them again.  Other
 issues are neither read nor written.
 
 Each batch stores its result as one version of the timeline table, numbered
-like the batch: mostly a layer with the touched issues only, now and then the
-whole table, into which the layers before it are merged.  A batch that is
+like the batch: mostly a layer with the touched issues only, at first and now and
+then the whole table, into which the layers before it are merged.  A batch that is
 repeated after a stop finds its version and leaves it alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklens.operators.timeline import TIMELINE_COLUMNS, issue_timelines
 from tracklens.session import materialize
 from tracklens.sources import tables
-from tracklens.sources.dumps import CHANGE_SCHEMA, workflow_changes
+from tracklens.sources.dumps import flatten_items, workflow_histories
 from tracklens.streaming.changes import state_on_disk
 
-FIELDS = ("status", "assignee")
 TIMELINE_SCHEMA = ("key string, segment_no int, status string, assignee string, date_from timestamp_ntz, "
                    "date_to timestamp_ntz, seconds bigint")
 
 
 def known_histories(arrivals: DataFrame) -> DataFrame:
-    """For every issue that a batch of the stream ``arrivals`` touches, all its histories so far, as JSON text.
+    """For every issue that a batch of the stream ``arrivals`` touches, all its ``histories`` so far.
 
-    Histories without a status or assignee change are left out, and the values
-    of other fields are dropped.  A history that arrives again counts once.
+    Histories without a status or assignee change are left out, and so are the
+    items of other fields.  A history that arrives again counts once.
     """
-    def remember(key: tuple, arrived: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Add an issue's new histories to its known ones and hand out all of them."""
-        known = list(state.get[0]) if state.exists else []
-        for rows in arrived:
-            known.extend(rows["history"])
-        state.update((known,))
-        yield pd.DataFrame({"history": known})
-
-    wanted = lambda item: F.coalesce(item["field"].isin(*FIELDS), F.lit(False))
-    moves = arrivals.where(F.exists("items", wanted)).dropDuplicates(["history_id"])
-    # Items keep their positions, which break ties between changes of one time.
-    slim = moves.withColumn("items", F.transform("items", lambda item: F.when(wanted(item), item)))
-    packed = slim.select("issue_key", F.to_json(F.struct(*CHANGE_SCHEMA.names)).alias("history"))
-    return packed.groupBy("issue_key").applyInPandasWithState(
-        remember, "history string", "histories array<string>", "append", "NoTimeout")
+    moves, items = workflow_histories(arrivals)
+    slim = moves.select("history_id", "issue_id", "issue_key", F.col("author.key").alias("author"), "created", items.alias("items"))
+    history = F.struct("history_id", "issue_id", "author", "created", "items")
+    return slim.dropDuplicates(["history_id"]).groupBy("issue_key").agg(F.collect_list(history).alias("histories"))
 
 
 def _layers(spark: SparkSession, path: str) -> tuple[DataFrame | None, list[DataFrame]]:
@@ -84,15 +70,19 @@ def streamed_timelines(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], TIMELINE_SCHEMA) if whole is None else whole
 
 
-def store_batch(histories: DataFrame, batch: int, issues: DataFrame, path: str, iv_to: dt.datetime, merge_every: int) -> None:
-    """Rebuild the timelines of the issues in ``histories`` and store them as version ``batch + 1`` of ``path``."""
-    spark = histories.sparkSession
+def store_batch(known: DataFrame, batch: int, issues: DataFrame, path: str, iv_to: dt.datetime, merge_every: int) -> None:
+    """Rebuild the timelines of the issues in ``known`` and store them as version ``batch + 1`` of ``path``."""
+    spark = known.sparkSession
     if tables.current(spark, path).number > batch:
         return  # stored before a stop
-    known = materialize(histories.select(F.from_json("history", CHANGE_SCHEMA).alias("h")).select("h.*"))
-    built = issue_timelines(workflow_changes(known, FIELDS), issues, iv_to)
-    touched = known.select(F.col("issue_key").alias("key")).distinct().join(built, "key", "left")
+    known = materialize(known)
+    histories = known.select("issue_key", F.explode("histories").alias("h")).select("issue_key", "h.*")
+    built = issue_timelines(flatten_items(histories), issues, iv_to)
     whole, layers = _layers(spark, path)
+    if whole is None and not layers:
+        tables.publish(spark, path, {"whole": built}, after=batch)
+        return
+    touched = known.select(F.col("issue_key").alias("key")).join(built, "key", "left")
     if len(layers) + 1 < merge_every:
         tables.publish(spark, path, {"touched": touched}, after=batch)
     else:
@@ -107,10 +97,10 @@ def follow_timelines(changes: DataFrame, issues: DataFrame, path: str, checkpoin
     it lacks gives no timeline until the issue is touched again.  ``path`` and
     ``checkpoint`` belong together: start both anew or neither.
     """
-    def store(histories: DataFrame, batch: int) -> None:
-        store_batch(histories, batch, issues, path, iv_to, merge_every)
+    def store(known: DataFrame, batch: int) -> None:
+        store_batch(known, batch, issues, path, iv_to, merge_every)
 
     with state_on_disk(changes.sparkSession):
-        query = (known_histories(changes).writeStream.foreachBatch(store).outputMode("append")
+        query = (known_histories(changes).writeStream.foreachBatch(store).outputMode("update")
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
