@@ -40,6 +40,22 @@ def test_words_encode_like_whole_texts():
         assert got[i].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 5]
 
 
+def test_ids_are_counted_without_listing_them_and_words_found_in_a_growing_table():
+    import pyarrow as pa
+
+    from tracklens.llm.textscan import text_blocks
+
+    rng = np.random.default_rng(3)  # made-up words, many more than the table's first slots
+    texts = [" ".join("".join(chr(97 + c) for c in word) for word in rng.integers(0, 26, (9000, 5))) + "\n½ x." for _ in range(12)]
+    content = tokens.read_tokenizer()
+    words, whole = tokens.WordTokenizer(content), Tokenizer.from_str(content)
+    for text in [*texts, "", texts[0]]:
+        block, = text_blocks(pa.array([text, None]))
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert words.count_block(block).tolist() == np.bincount(np.array(ids, dtype=int)).tolist()
+        assert words.encode_block(block)[0].tolist() == ids
+
+
 def test_archives_return_every_page(spark, tmp_path):
     big = "<p>same</p>" * 200
     pages = [(1, "http://a.example/é x", big), (2, "http://b.example", big), (9, None, big), (3, "u", "<b>small</b>"), (4, "u", "<b>small</b>"),
